@@ -9,10 +9,13 @@ tables or keep streaming progress write under the session's
 
 from __future__ import annotations
 
+import datetime
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutspark import config
+from scoutspark import config, schema
 from scoutspark.operators import (
     approx,
     cohorts,
@@ -27,9 +30,15 @@ from scoutspark.operators.cleaning import coerce_stats, minutes_per_goal, resolv
 from scoutspark.operators.dedup import dedupe_players as dedupe_names
 from scoutspark.operators.filters import exclude_divisions
 from scoutspark.operators.market_lists import transfer_highlights as highlight_list, transfer_list as transfer_rows
+from scoutspark.plans import curated, scouting
 from scoutspark.plans import market as market_plan
-from scoutspark.plans import scouting
-from scoutspark.sources.tables import read_named, read_optional
+from scoutspark.session import work_path
+from scoutspark.sources.export import export_report as export_sink
+from scoutspark.sources.tables import load_first_available, read_named, read_optional, table_path
+from scoutspark.sources.versioned import new_version_id
+from scoutspark.streaming import market as stream_market
+from scoutspark.streaming import players as stream_players
+from scoutspark.streaming.runner import file_stream
 
 
 # ---------------------------------------------------------------- inputs
@@ -335,3 +344,99 @@ def market_scouting_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_frequent_previous_clubs(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.frequent_previous_clubs(raw_market(spark, base_dir))
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+def _scoped(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A working folder for a job over the tables of ``base_dir``."""
+    digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, *parts, digest)
+
+
+def load_players_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first usable players source: the players table, then an archive
+    location that is normally absent; an empty players table otherwise."""
+    sources = [table_path(base_dir, "players"), table_path(base_dir, "players_archive")]
+    return load_first_available(spark, sources, schema.RAW_PLAYERS)
+
+
+def load_market_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The squad table, or the selected scouting players when no squad
+    source is usable."""
+    return market_plan.load_market(
+        spark, [table_path(base_dir, "market")], lambda: selected_players(spark, base_dir)
+    )
+
+
+def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the full squad listing and read it back."""
+    folder = _scoped(spark, base_dir, "exports", "squad_listing")
+    return export_sink(squad_listing(spark, base_dir), folder, fmt="parquet")
+
+
+def scouting_reports_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curate once, then write every scouting report to its own folder."""
+    root = _scoped(spark, base_dir, "reports", "scouting")
+    geo = read_named(spark, base_dir, "club_geo")
+    return scouting.export_scouting_reports(spark, raw_players(spark, base_dir), geo, root)
+
+
+def market_reports_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify once, then write the benchmark, transfer list and highlights."""
+    root = _scoped(spark, base_dir, "reports", "market")
+    current, previous = club_maps(spark, base_dir)
+    return market_plan.export_market_reports(spark, raw_market(spark, base_dir), current, previous, root)
+
+
+def refresh_players_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the curated players table and swap it in as one version."""
+    root = _scoped(spark, base_dir, "tables", "curated_players")
+    return curated.refresh_snapshot(spark, raw_players(spark, base_dir), root)
+
+
+UPSERT_SPLIT = datetime.datetime(2026, 1, 1, 0, 0, 0)
+
+
+def upsert_players_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the lines scraped before 2026 as the curated table, then merge
+    the later lines in as one batch."""
+    root = _scoped(spark, base_dir, "tables", "curated_players_upsert", new_version_id())
+    raw = raw_players(spark, base_dir)
+    split = F.lit(UPSERT_SPLIT).cast("timestamp")
+    curated.refresh_snapshot(spark, raw.where(F.col("scraped_at") < split), root)
+    return curated.upsert_batch(spark, raw.where(F.col("scraped_at") >= split), root)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_players_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated players kept current from a stream of the players files."""
+    root = _scoped(spark, base_dir, "streams", "players_refresh")
+    lines = file_stream(spark, base_dir, schema.RAW_PLAYERS, pattern="players.parquet")
+    return stream_players.refresh_players(spark, lines, root)
+
+
+def stream_club_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Club coverage kept current from a stream of the players files."""
+    root = _scoped(spark, base_dir, "streams", "club_coverage")
+    lines = file_stream(spark, base_dir, schema.RAW_PLAYERS, pattern="players.parquet")
+    geo = read_named(spark, base_dir, "club_geo")
+    return stream_players.refresh_club_coverage(spark, lines, geo, root)
+
+
+def _market_stream(spark: SparkSession, base_dir: str, name: str) -> dict[str, DataFrame]:
+    root = _scoped(spark, base_dir, "streams", name)
+    rows = file_stream(spark, base_dir, schema.MARKET, pattern="market.parquet")
+    current, previous = club_maps(spark, base_dir)
+    return stream_market.refresh_market(spark, rows, current, previous, root)
+
+
+def stream_market_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classified market kept current from a stream of the market files."""
+    return _market_stream(spark, base_dir, "market_refresh")[stream_market.CLASSIFIED_PART]
+
+
+def stream_transfer_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Squad members per club and recruitment class over a market stream."""
+    return _market_stream(spark, base_dir, "transfer_class_counts")[stream_market.COUNTS_PART]

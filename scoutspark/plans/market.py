@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+from collections.abc import Callable, Sequence
 
-from scoutspark import config
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutspark import config, schema
 from scoutspark.operators import cohorts, market as market_ops
 from scoutspark.operators.market_lists import transfer_highlights, transfer_list
+from scoutspark.plans.scouting import write_reports
+from scoutspark.sources.tables import load_first_available
+from scoutspark.sources.versioned import publish
 
 
 def classified_market(
@@ -24,3 +30,40 @@ def market_reports(classified: DataFrame, filters: config.MarketFilters = config
         "transfer_list": transfer_list(selection),
         "transfer_highlights": transfer_highlights(selection),
     }
+
+
+FALLBACK_COLUMNS = (
+    "row_id", "player", "club", "division", "prev_club", "transfer_type", "international",
+    "top_academy", "profile_url", "age",
+)
+
+
+def load_market(
+    spark: SparkSession, sources: Sequence[str], fallback: Callable[[], DataFrame]
+) -> DataFrame:
+    """The first usable squad source, unchanged (no cleaning, dedup or
+    filters).  Only when none exists, can be read and has rows does the
+    market fall back to the selected scouting players, provided they carry
+    previous clubs; otherwise the result is an empty squad table."""
+    market = load_first_available(spark, sources, schema.MARKET)
+    if not market.isEmpty():
+        return market
+    selection = fallback()
+    if "prev_club" not in selection.columns:
+        return market
+    return selection.select(*FALLBACK_COLUMNS)
+
+
+def export_market_reports(
+    spark: SparkSession,
+    market: DataFrame,
+    club_division: DataFrame,
+    club_division_prev: DataFrame | None,
+    root: str,
+    filters: config.MarketFilters = config.MarketFilters(),
+) -> DataFrame:
+    """Classify once, then write the benchmark, transfer list and highlights
+    in full, each to its own folder; returns the rows written per report."""
+    snapshot_path = publish(classified_market(market, club_division, club_division_prev), posixpath.join(root, "classified_market"))
+    snapshot = spark.read.schema(schema.MARKET_CLASSIFIED).parquet(snapshot_path)
+    return write_reports(spark, market_reports(snapshot, filters), root)

@@ -3,17 +3,36 @@ selection that every ranking and the coverage map start from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutspark import config, schema
 from scoutspark.functions import league_category, player_label
-from scoutspark.operators import cleaning, dedup, filters
+from scoutspark.operators import cleaning, coverage, dedup, filters, rankings, summaries
+from scoutspark.sources.versioned import publish
+
+
+# Raw columns the curated table is built from.
+CURATION_INPUT_COLUMNS = (
+    "row_id", "player_id", "player", "club", "division", "field_position", "age", "birth_date_raw",
+    *config.STAT_COLUMNS, "prev_club", "transfer_type", "international", "top_academy",
+)
 
 
 def clean_stat_lines(raw: DataFrame) -> DataFrame:
-    """Raw lines with the eight stats read as numbers."""
-    return cleaning.coerce_stats(raw)
+    """Raw lines (only the columns curation uses) with the stats as numbers."""
+    return cleaning.coerce_stats(raw.select(*[c for c in CURATION_INPUT_COLUMNS if c in raw.columns]))
+
+
+def curate_winners(cleaned: DataFrame, settings: config.CurationSettings = config.CurationSettings()) -> DataFrame:
+    """Deduplicated lines with age, minutes per goal and links (everything
+    but the club-dependent share of playing time)."""
+    winners = dedup.dedupe_players(cleaned, key=settings.dedup_key)
+    enriched = cleaning.minutes_per_goal(winners)
+    enriched = cleaning.resolve_age(enriched, settings.as_of)
+    return cleaning.add_links(enriched, settings.links)
 
 
 def prepare_players(raw: DataFrame, settings: config.CurationSettings = config.CurationSettings()) -> DataFrame:
@@ -27,11 +46,7 @@ def prepare_players(raw: DataFrame, settings: config.CurationSettings = config.C
     """
     cleaned = clean_stat_lines(raw)
     club_max = cleaning.club_max_games(cleaned.select("club", "games"))
-    winners = dedup.dedupe_players(cleaned, key=settings.dedup_key)
-    enriched = cleaning.team_time_share(winners, club_max)
-    enriched = cleaning.minutes_per_goal(enriched)
-    enriched = cleaning.resolve_age(enriched, settings.as_of)
-    enriched = cleaning.add_links(enriched, settings.links)
+    enriched = cleaning.team_time_share(curate_winners(cleaned, settings), club_max)
     return enriched.select(*schema.CURATED_COLUMNS)
 
 
@@ -60,3 +75,46 @@ def scouting_selection(players: DataFrame, filters_: config.ScoutingFilters = co
     )
     df = filters.filter_age_range(df, filters_.age_range)
     return filters.filter_min(df, "games", filters_.min_games)
+
+
+SCOUTING_REPORTS = (
+    "headline_kpis", "top_scorers", "scoring_efficiency", "squad_listing", "young_top_minutes",
+    "young_top_goals", "club_coverage",
+)
+
+
+def scouting_reports(selection: DataFrame, geo: DataFrame) -> dict[str, DataFrame]:
+    """The scouting entry point's reports over one selection."""
+    return {
+        "headline_kpis": summaries.headline_kpis(selection),
+        "top_scorers": rankings.top_scorers(selection),
+        "scoring_efficiency": rankings.scoring_efficiency(selection),
+        "squad_listing": rankings.squad_listing(selection),
+        "young_top_minutes": rankings.young_top_minutes(selection),
+        "young_top_goals": rankings.young_top_goals(selection),
+        "club_coverage": coverage.club_coverage(selection, geo),
+    }
+
+
+def export_scouting_reports(
+    spark: SparkSession,
+    raw: DataFrame,
+    geo: DataFrame,
+    root: str,
+    filters_: config.ScoutingFilters = config.ScoutingFilters(),
+) -> DataFrame:
+    """Curate once, then write every scouting report in full to its own
+    folder under ``root``; returns the rows written per report."""
+    snapshot_path = publish(prepare_players(raw), posixpath.join(root, "curated_players"))
+    snapshot = spark.read.schema(schema.CURATED_PLAYERS).parquet(snapshot_path)
+    selection = scouting_selection(snapshot, filters_)
+    return write_reports(spark, scouting_reports(selection, geo), root)
+
+
+def write_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> DataFrame:
+    """Publish each report under ``root/<name>``; (report, rows written)."""
+    written = []
+    for name, df in reports.items():
+        path = publish(df, posixpath.join(root, name))
+        written.append((name, spark.read.schema(df.schema).parquet(path).count()))
+    return spark.createDataFrame(written, "report STRING, rows BIGINT")

@@ -730,3 +730,45 @@ SELECT coalesce(s.player, m.player) AS player, coalesce(s.club, m.club) AS club,
        coalesce(s.stat_lines, 0) AS stat_lines, coalesce(m.squad_rows, 0) AS squad_rows
 FROM s FULL OUTER JOIN m ON s.player = m.player AND s.club = m.club
 """
+
+# ------------------------------------------------------------ maintained tables, sources and exports
+
+# The curated table however it is maintained (rebuilt, merged in batches or
+# kept current by a stream) equals the curated players.
+REFRESH_PLAYERS_SNAPSHOT_SQL = PREPARE_PLAYERS_SQL
+UPSERT_PLAYERS_BATCH_SQL = PREPARE_PLAYERS_SQL
+STREAM_PLAYERS_REFRESH_SQL = PREPARE_PLAYERS_SQL
+STREAM_CLUB_COVERAGE_SQL = CLUB_COVERAGE_SQL
+STREAM_MARKET_REFRESH_SQL = PREPARE_MARKET_SQL
+
+STREAM_TRANSFER_CLASS_COUNTS_SQL = _with(
+    MARKET_CTES,
+    "SELECT club, transfer_class, count(*) AS rows FROM prepared WHERE club IS NOT NULL GROUP BY club, transfer_class",
+)
+
+EXPORT_REPORT_SQL = SQUAD_LISTING_SQL
+
+LOAD_PLAYERS_WITH_FALLBACK_SQL = "SELECT * FROM players"
+
+LOAD_MARKET_WITH_FALLBACK_SQL = "SELECT * FROM market"
+
+
+def _count_of(sql: str) -> str:
+    return f"SELECT count(*) FROM ({sql.strip()})"
+
+
+SCOUTING_REPORTS_EXPORT_SQL = f"""
+SELECT 'headline_kpis' AS report, CAST(1 AS BIGINT) AS rows
+UNION ALL SELECT 'top_scorers', ({_count_of(TOP_SCORERS_SQL)})
+UNION ALL SELECT 'scoring_efficiency', ({_count_of(SCORING_EFFICIENCY_SQL)})
+UNION ALL SELECT 'squad_listing', ({_count_of(SQUAD_LISTING_SQL)})
+UNION ALL SELECT 'young_top_minutes', ({_count_of(YOUNG_TOP_MINUTES_SQL)})
+UNION ALL SELECT 'young_top_goals', ({_count_of(YOUNG_TOP_GOALS_SQL)})
+UNION ALL SELECT 'club_coverage', ({_count_of(CLUB_COVERAGE_SQL)})
+"""
+
+MARKET_REPORTS_EXPORT_SQL = f"""
+SELECT 'origin_benchmark' AS report, ({_count_of(ORIGIN_BENCHMARK_SQL)}) AS rows
+UNION ALL SELECT 'transfer_list', ({_count_of(TRANSFER_LIST_SQL)})
+UNION ALL SELECT 'transfer_highlights', ({_count_of(TRANSFER_HIGHLIGHTS_SQL)})
+"""

@@ -6,10 +6,16 @@ from scoutspark.sources.tables import (
     read_table,
     table_path,
 )
-from scoutspark.sources.versioned import publish, read_current, current_version_path
+from scoutspark.sources.versioned import (
+    current_version_path,
+    publish,
+    publish_many,
+    read_current,
+    read_current_part,
+)
 from scoutspark.sources.export import export_report
 
 __all__ = [
-    "load_first_available", "read_table", "table_path", "publish", "read_current",
-    "current_version_path", "export_report",
+    "load_first_available", "read_table", "table_path", "publish", "publish_many",
+    "read_current", "read_current_part", "current_version_path", "export_report",
 ]

@@ -39,21 +39,46 @@ def new_version_id() -> str:
     return now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``root``; return its path."""
-    spark = df.sparkSession
-    version = new_version_id()
-    path = posixpath.join(root, "data", version)
+def _write(df: DataFrame, path: str, fmt: str, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def _log(spark: SparkSession, root: str, version: str, path: str) -> None:
     entry = spark.createDataFrame(
         [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
     )
     entry.coalesce(1).write.mode("append").parquet(_log_path(root))
+
+
+def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``root``; return its path."""
+    version = new_version_id()
+    path = posixpath.join(root, "data", version)
+    _write(df, path, fmt, partition_by)
+    _log(df.sparkSession, root, version, path)
+    return path
+
+
+def publish_many(frames: dict[str, DataFrame], root: str) -> str:
+    """Publish several tables as one version (all or none become current).
+
+    Each frame is written as Parquet under ``<version>/<name>``; read them
+    with :func:`read_current_part`.
+    """
+    if not frames:
+        raise ValueError("nothing to publish")
+    version = new_version_id()
+    path = posixpath.join(root, "data", version)
+    spark = None
+    for name, df in frames.items():
+        spark = df.sparkSession
+        _write(df, posixpath.join(path, name), "parquet")
+    _log(spark, root, version, path)
     return path
 
 
@@ -78,3 +103,11 @@ def read_current(
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(path)
+
+
+def read_current_part(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame | None:
+    """Table ``name`` of the newest version published by :func:`publish_many`."""
+    path = current_version_path(spark, root)
+    if path is None:
+        return None
+    return spark.read.schema(schema).parquet(posixpath.join(path, name))

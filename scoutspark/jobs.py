@@ -21,6 +21,7 @@ from scoutspark.operators import (
     cohorts,
     coverage,
     facets,
+    graph,
     market as market_ops,
     quality,
     rankings,
@@ -440,3 +441,21 @@ def stream_market_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_transfer_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squad members per club and recruitment class over a market stream."""
     return _market_stream(spark, base_dir, "transfer_class_counts")[stream_market.COUNTS_PART]
+
+
+# ---------------------------------------------------------------- network
+
+def _domestic_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    current_map, prev_map = division_maps(spark, base_dir)
+    known = current_map.select("club").unionByName(prev_map.select("club"))
+    return graph.domestic_moves(classified_market(spark, base_dir), known)
+
+
+def transfer_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clubs grouped into components connected by domestic moves."""
+    return graph.connected_components(_domestic_moves(spark, base_dir))
+
+
+def feeder_club_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of clubs over domestic moves (club -> previous club)."""
+    return graph.feeder_rank(_domestic_moves(spark, base_dir))

@@ -22,6 +22,7 @@ from scoutspark.operators import (
     coverage,
     facets,
     graph,
+    imputation,
     market as market_ops,
     quality,
     rankings,
@@ -459,3 +460,12 @@ def transfer_network_components(spark: SparkSession, base_dir: str) -> DataFrame
 def feeder_club_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of clubs over domestic moves (club -> previous club)."""
     return graph.feeder_rank(_domestic_moves(spark, base_dir))
+
+
+# ---------------------------------------------------------------- models
+
+def age_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated ages for stat lines without a readable age or birth date."""
+    cleaned = scouting.clean_stat_lines(raw_players(spark, base_dir))
+    rated = minutes_per_goal(team_time_share(cleaned, club_max_games(cleaned.select("club", "games"))))
+    return imputation.impute_ages(resolve_age(rated, config.AS_OF))

@@ -36,16 +36,25 @@ TOP_SCORERS_PER_DIVISION_COLUMNS = (
 YOUTH_LEADERS_COLUMNS = ("league_category", "rank", "row_id", "player", "club", "division", "age", "mins")
 PAGE_COLUMNS = ("position", "row_id", "player", "club", "goals", "remaining")
 
-GOALS_ORDER = (F.col("goals").desc(), F.col("row_id").asc())
-MINUTES_LEADER_ORDER = (F.col("mins").desc(), F.col("games").desc(), F.col("row_id").asc())
-GOALS_LEADER_ORDER = (
-    F.col("goals").desc(), F.col("games").desc(), F.col("mins").desc(), F.col("row_id").asc(),
-)
+
+def goals_order():
+    """Goals, highest first, then source order."""
+    return (F.col("goals").desc(), F.col("row_id").asc())
+
+
+def minutes_leader_order():
+    """Minutes, then games, both highest first, then source order."""
+    return (F.col("mins").desc(), F.col("games").desc(), F.col("row_id").asc())
+
+
+def goals_leader_order():
+    """Goals, games and minutes, all highest first, then source order."""
+    return (F.col("goals").desc(), F.col("games").desc(), F.col("mins").desc(), F.col("row_id").asc())
 
 
 def top_scorers(selection: DataFrame) -> DataFrame:
     """Every selected player by goals, highest first, with a gap-free position."""
-    return with_positions(selection, GOALS_ORDER).select(*TOP_SCORERS_COLUMNS)
+    return with_positions(selection, goals_order()).select(*TOP_SCORERS_COLUMNS)
 
 
 def scoring_efficiency(selection: DataFrame, min_goals: float = 2.0) -> DataFrame:
@@ -64,27 +73,27 @@ def squad_listing(selection: DataFrame) -> DataFrame:
 def young_top_minutes(selection: DataFrame, n: int = config.DEFAULT_TOP_N, age_limit: int = config.YOUTH_AGE_LIMIT) -> DataFrame:
     """Per division, the ``n`` under-age players with the most minutes."""
     young = filters.filter_under_age(selection, age_limit).where(F.col("division").isNotNull())
-    return top_n_per_group(young, ["division"], MINUTES_LEADER_ORDER, n).select(*YOUNG_TOP_MINUTES_COLUMNS)
+    return top_n_per_group(young, ["division"], minutes_leader_order(), n).select(*YOUNG_TOP_MINUTES_COLUMNS)
 
 
 def young_top_goals(selection: DataFrame, n: int = config.DEFAULT_TOP_N, age_limit: int = config.YOUTH_AGE_LIMIT) -> DataFrame:
     """Per division, the ``n`` under-age players with the most goals."""
     young = filters.filter_under_age(selection, age_limit).where(F.col("division").isNotNull())
-    return top_n_per_group(young, ["division"], GOALS_LEADER_ORDER, n).select(*YOUNG_TOP_GOALS_COLUMNS)
+    return top_n_per_group(young, ["division"], goals_leader_order(), n).select(*YOUNG_TOP_GOALS_COLUMNS)
 
 
 def top_scorers_per_division(selection: DataFrame, n: int = config.DEFAULT_TOP_N) -> DataFrame:
     """Per division, the ``n`` players of any age with the most goals."""
     rows = selection.where(F.col("division").isNotNull())
-    return top_n_per_group(rows, ["division"], GOALS_LEADER_ORDER, n).select(*TOP_SCORERS_PER_DIVISION_COLUMNS)
+    return top_n_per_group(rows, ["division"], goals_leader_order(), n).select(*TOP_SCORERS_PER_DIVISION_COLUMNS)
 
 
 def youth_leaders_by_category(selection: DataFrame, n: int = config.DEFAULT_TOP_N, age_limit: int = config.YOUTH_AGE_LIMIT) -> DataFrame:
     """Per league category, the ``n`` under-age players with the most minutes."""
     young = filters.filter_under_age(selection, age_limit)
-    return top_n_per_group(young, ["league_category"], MINUTES_LEADER_ORDER, n).select(*YOUTH_LEADERS_COLUMNS)
+    return top_n_per_group(young, ["league_category"], minutes_leader_order(), n).select(*YOUTH_LEADERS_COLUMNS)
 
 
 def paginate_ranking(selection: DataFrame, pages: int = 1, size: int = 50) -> DataFrame:
     """The first page of the top-scorer ranking and the rows left after it."""
-    return paginate(selection, GOALS_ORDER, pages, size).select(*PAGE_COLUMNS)
+    return paginate(selection, goals_order(), pages, size).select(*PAGE_COLUMNS)

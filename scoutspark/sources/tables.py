@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoutspark import schema as schemas
+from scoutspark.sources.versioned import CSV_OPTIONS
 
 # Declared schema of each input table, by table name.
 TABLE_SCHEMAS: dict[str, StructType] = {
@@ -40,7 +41,7 @@ def read_table(
     """
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)

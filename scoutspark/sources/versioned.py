@@ -20,6 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+# CSV layout of published tables: a header line, quoted multi-line values,
+# surrounding spaces kept (names differ by them), and nulls written as \N
+# so that empty text stays empty text.
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _LOG_SCHEMA = StructType(
     [
         StructField("version", StringType(), False),
@@ -42,7 +53,7 @@ def new_version_id() -> str:
 def _write(df: DataFrame, path: str, fmt: str, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -101,7 +112,7 @@ def read_current(
         return None
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS)
     return reader.load(path)
 
 

@@ -15,10 +15,14 @@ def file_stream(
     schema: StructType,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``,
-    with a declared schema; files added later are picked up by later runs."""
+    """Stream the Parquet files of ``folder`` (and, if ``recursive``, of its
+    sub-folders) whose names match ``pattern``, with a declared schema;
+    files added later are picked up by later runs."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -13,22 +13,38 @@ YEAR_FIRST = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", r"^[0-9]{4}/[0-9]{1,2}/[0-9]{
 DAY_FIRST = (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
 
 
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+
 def parse_birth_date(c: Column | str) -> Column:
     """The date a birth-date text holds, or null.
 
-    Only the text before the first space counts (a time part is ignored).
-    Impossible dates such as 30 February give null.
+    Only the text before the first space counts (a time part is ignored);
+    the layouts are ``YEAR_FIRST`` and ``DAY_FIRST``.  Impossible dates such
+    as 30 February, or year 0, give null.  The layouts are checked with separator
+    counts, digit-only parts and part lengths, which are cheaper per row
+    than regular expressions.
     """
     raw = F.col(c) if isinstance(c, str) else c
     head = F.substring_index(raw, " ", 1)
-    parts = F.split(head, "[-/]")
-    year_first = head.rlike(YEAR_FIRST[0]) | head.rlike(YEAR_FIRST[1])
-    day_first = head.rlike(DAY_FIRST[0]) | head.rlike(DAY_FIRST[1])
+    dashes, slashes = _count(head, "-"), _count(head, "/")
+    one_separator = ((dashes == 2) & (slashes == 0)) | ((slashes == 2) & (dashes == 0))
+    unified = F.translate(head, "/", "-")
+    digits = F.translate(unified, "0123456789-", "") == F.lit("")
+    parts = F.split(unified, "-")
     first, middle, last = (F.get(parts, i) for i in range(3))
-    y = F.when(year_first, first).when(day_first, last)
-    d = F.when(year_first, last).when(day_first, first)
-    m = F.when(year_first | day_first, middle)
-    return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
+    short = [(F.length(p) >= 1) & (F.length(p) <= 2) for p in (first, middle, last)]
+    shape = one_separator & digits
+    year_first = shape & (F.length(first) == 4) & short[1] & short[2]
+    day_first = shape & short[0] & short[1] & (F.length(last) == 4)
+    y = F.when(year_first, first).when(day_first, last).cast("int")
+    d = F.when(year_first, last).when(day_first, first).cast("int")
+    m = F.when(year_first | day_first, middle).cast("int")
+    zero = F.lit(0)
+    date = F.try_make_timestamp_ntz(y, m, d, zero, zero, zero).cast("date")
+    # Year 0 does not exist in the calendar the dates are written in.
+    return F.when(y >= 1, date)
 
 
 def age_on(birth: Column, as_of: _dt.date) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent, with surrounding white space allowed.
 DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# Characters a decimal number may contain, white space included.
+DECIMAL_CHARACTERS = "0123456789+-.eE \t\n\r\f"
 
 
 def _col(c: Column | str) -> Column:
@@ -15,13 +17,19 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """The double a text holds, or null when it is not a decimal number.
-
-    ``NaN``, ``inf``, ``1d`` and other text that Spark's own cast would accept
-    are rejected, so only plain decimal notation counts.
+    """The double a text holds, or null when it is not a decimal number
+    (``DECIMAL_PATTERN``).
+
+    Spark's own string-to-double cast accepts more than decimal notation:
+    ``NaN``, ``Infinity``, hexadecimal and a ``d``/``f`` suffix.  Every one
+    of those needs a character outside ``DECIMAL_CHARACTERS``, so a text
+    made only of those characters that the cast reads is exactly a decimal
+    number.  Two cheap character and cast steps replace a regular
+    expression on the hot path.
     """
-    text = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
-    return F.when(text != "", text.try_cast("double"))
+    text = _col(c)
+    only_decimal_characters = F.translate(text, DECIMAL_CHARACTERS, "") == F.lit("")
+    return F.when(only_decimal_characters, text.try_cast("double"))
 
 
 def clean_stat(c: Column | str) -> Column:

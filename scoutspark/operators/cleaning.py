@@ -28,9 +28,11 @@ def conform_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 
 
 def coerce_stats(df: DataFrame, columns: Sequence[str] = config.STAT_COLUMNS) -> DataFrame:
-    """Read the stat columns as doubles; null, junk and NaN become 0."""
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: clean_stat(c) for c in present})
+    """Read the stat columns still held as text as doubles; null, junk and
+    NaN become 0.  Columns already numeric are left as they are."""
+    types = dict(df.dtypes)
+    text = [c for c in columns if types.get(c) == "string"]
+    return df.withColumns({c: clean_stat(c) for c in text}) if text else df
 
 
 def minutes_per_goal(df: DataFrame) -> DataFrame:

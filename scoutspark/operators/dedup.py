@@ -4,27 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def best_per_key(df: DataFrame, key: str | Sequence[str], ordering: Sequence[Column]) -> DataFrame:
-    """One row per key value: the row with the largest ``ordering`` struct.
-
-    ``ordering`` lists columns compared in turn (negate a numeric column to
-    prefer small values); it must be unique per row for a deterministic
-    winner.  This is a ``max_by`` aggregate, so each task reduces its own
-    rows to one per key before the shuffle: a key that holds a third of the
-    table sends one row per task, not a third of the table.  Null keys form
-    one group.
+    """One row per key value: the row with the largest ``ordering`` values,
+    compared in turn (negate a numeric column to prefer small values).
+
+    ``ordering`` must be unique per row for a deterministic winner.  This is
+    a first-row-per-key window, which Spark plans as a ``WindowGroupLimit``
+    on both sides of the shuffle: each task keeps one row per key before
+    shuffling, so a key holding a third of the table sends one row per task,
+    not a third of the table.  Null keys form one group.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(whole, F.struct(*ordering)).alias("_best"))
-        .select("_best.*")
-    )
+    w = Window.partitionBy(*keys).orderBy(*[o.desc_nulls_last() for o in ordering])
+    return df.withColumn("_best", F.row_number().over(w)).where(F.col("_best") == 1).drop("_best")
 
 
 def dedupe_players(df: DataFrame, key: str = "player") -> DataFrame:

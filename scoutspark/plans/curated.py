@@ -19,7 +19,7 @@ from scoutspark import config, schema
 from scoutspark.functions import finite_or_zero, round_half_even
 from scoutspark.operators import cleaning
 from scoutspark.operators.dedup import best_per_key
-from scoutspark.plans.scouting import clean_stat_lines, curate_winners, prepare_players
+from scoutspark.plans.scouting import curate_winners, ordering_ready, prepare_players
 from scoutspark.sources.versioned import publish_many, read_current_part
 
 CLUB_MAX = StructType([StructField("club", StringType()), StructField("club_max_games", DoubleType())])
@@ -28,10 +28,10 @@ PLAYERS_PART, CLUB_MAX_PART = "players", "club_max"
 
 def build_state(raw: DataFrame, settings: config.CurationSettings = config.CurationSettings()) -> dict[str, DataFrame]:
     """Curated rows and club maxima from a whole input."""
-    cleaned = clean_stat_lines(raw)
+    lines = ordering_ready(raw)
     return {
         PLAYERS_PART: prepare_players(raw, settings),
-        CLUB_MAX_PART: cleaning.club_max_games(cleaned.select("club", "games")),
+        CLUB_MAX_PART: cleaning.club_max_games(lines.select("club", "games")),
     }
 
 
@@ -64,15 +64,15 @@ def merge_batch(
     of a club whose maximum changed; other rows keep their value.
     """
     old_players, old_max = state[PLAYERS_PART], state[CLUB_MAX_PART]
-    cleaned = clean_stat_lines(batch_raw)
-    batch_max = cleaning.club_max_games(cleaned.select("club", "games"))
+    lines = ordering_ready(batch_raw)
+    batch_max = cleaning.club_max_games(lines.select("club", "games"))
     new_max = old_max.unionByName(batch_max).groupBy("club").agg(F.max("club_max_games").alias("club_max_games"))
     changed = (
         new_max.join(old_max.withColumnRenamed("club_max_games", "_old_max"), on="club", how="left")
         .where(F.col("_old_max").isNull() | (F.col("_old_max") != F.col("club_max_games")))
         .select("club", F.lit(True).alias("_changed"))
     )
-    batch_rows = curate_winners(cleaned, settings).withColumn("team_time_pct", F.lit(None).cast("double"))
+    batch_rows = curate_winners(lines, settings).withColumn("team_time_pct", F.lit(None).cast("double"))
     candidates = old_players.withColumn("_new", F.lit(False)).unionByName(
         batch_rows.select(*schema.CURATED_COLUMNS).withColumn("_new", F.lit(True))
     )

@@ -21,32 +21,50 @@ CURATION_INPUT_COLUMNS = (
 )
 
 
+# Stats the dedup order needs before the shuffle; the rest are read after it.
+ORDERING_STATS = ("games", "mins")
+
+
 def clean_stat_lines(raw: DataFrame) -> DataFrame:
     """Raw lines (only the columns curation uses) with the stats as numbers."""
     return cleaning.coerce_stats(raw.select(*[c for c in CURATION_INPUT_COLUMNS if c in raw.columns]))
 
 
-def curate_winners(cleaned: DataFrame, settings: config.CurationSettings = config.CurationSettings()) -> DataFrame:
-    """Deduplicated lines with age, minutes per goal and links (everything
-    but the club-dependent share of playing time)."""
-    winners = dedup.dedupe_players(cleaned, key=settings.dedup_key)
-    enriched = cleaning.minutes_per_goal(winners)
+def curate_winners(lines: DataFrame, settings: config.CurationSettings = config.CurationSettings()) -> DataFrame:
+    """Deduplicated lines with every stat read, age, minutes per goal and
+    links (everything but the club-dependent share of playing time).
+
+    ``lines`` needs numeric games and minutes; other stats may still be
+    text.  Only the two ordering stats are parsed before the shuffle, so
+    the losing lines are never parsed further and the remaining per-row work
+    runs on the (fewer) winners, spread over the shuffle's partitions.
+    """
+    winners = dedup.dedupe_players(lines, key=settings.dedup_key)
+    enriched = cleaning.coerce_stats(winners)
+    enriched = cleaning.minutes_per_goal(enriched)
     enriched = cleaning.resolve_age(enriched, settings.as_of)
     return cleaning.add_links(enriched, settings.links)
 
 
+def ordering_ready(raw: DataFrame) -> DataFrame:
+    """Raw lines with the curation columns and only games and minutes read."""
+    lines = raw.select(*[c for c in CURATION_INPUT_COLUMNS if c in raw.columns])
+    return cleaning.coerce_stats(lines, ORDERING_STATS)
+
+
 def prepare_players(raw: DataFrame, settings: config.CurationSettings = config.CurationSettings()) -> DataFrame:
     """Clean, enrich and deduplicate raw stat lines: one row per player name.
 
-    Plan: the stats are parsed once; the club maximum of games is a partial
-    aggregate over all lines (before dedup, as the share of playing time is
-    defined over every line of the club); dedup is a ``max_by`` aggregate by
-    name; age, rates and links are computed on the winners only; the club
-    maximum joins the (smaller) deduplicated side.
+    Plan: games and minutes are parsed on every line; the club maximum of
+    games is a partial aggregate over all lines (before dedup, as the share
+    of playing time is defined over every line of the club); dedup is a
+    ``max_by`` aggregate by name; the other stats, age, rates and links are
+    computed on the winners only; the club maximum joins the (smaller)
+    deduplicated side.
     """
-    cleaned = clean_stat_lines(raw)
-    club_max = cleaning.club_max_games(cleaned.select("club", "games"))
-    enriched = cleaning.team_time_share(curate_winners(cleaned, settings), club_max)
+    lines = ordering_ready(raw)
+    club_max = cleaning.club_max_games(lines.select("club", "games"))
+    enriched = cleaning.team_time_share(curate_winners(lines, settings), club_max)
     return enriched.select(*schema.CURATED_COLUMNS)
 
 

@@ -54,8 +54,10 @@ def _birth_date(c: str) -> str:
         f"OR regexp_full_match({head}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}'))"
     )
     return (
-        f"(CASE WHEN {year_first} THEN TRY_CAST({parts}[1] || '-' || {parts}[2] || '-' || {parts}[3] AS DATE) "
-        f"WHEN {day_first} THEN TRY_CAST({parts}[3] || '-' || {parts}[2] || '-' || {parts}[1] AS DATE) END)"
+        f"(CASE WHEN {year_first} AND CAST({parts}[1] AS INTEGER) >= 1 "
+        f"THEN TRY_CAST({parts}[1] || '-' || {parts}[2] || '-' || {parts}[3] AS DATE) "
+        f"WHEN {day_first} AND CAST({parts}[3] AS INTEGER) >= 1 "
+        f"THEN TRY_CAST({parts}[3] || '-' || {parts}[2] || '-' || {parts}[1] AS DATE) END)"
     )
 
 

@@ -28,9 +28,9 @@ def test_curation_reads_only_needed_columns(spark, sample_dir):
     assert "scraped_at" not in plan and "club_id" not in plan
 
 
-def test_dedup_aggregates_before_the_shuffle(spark, sample_dir):
+def test_dedup_trims_each_key_before_the_shuffle(spark, sample_dir):
     plan = _plan(jobs.dedupe_players(spark, sample_dir))
-    assert "partial_max_by" in plan
+    assert plan.count("WindowGroupLimit") >= 2
 
 
 def test_top_k_per_division_is_trimmed_before_the_shuffle(spark, sample_dir):

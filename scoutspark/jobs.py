@@ -26,6 +26,7 @@ from scoutspark.operators import (
     market as market_ops,
     quality,
     rankings,
+    similarity,
     summaries,
 )
 from scoutspark.operators.cleaning import coerce_stats, minutes_per_goal, resolve_age, add_links, club_max_games, team_time_share
@@ -469,3 +470,8 @@ def age_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = scouting.clean_stat_lines(raw_players(spark, base_dir))
     rated = minutes_per_goal(team_time_share(cleaned, club_max_games(cleaned.select("club", "games"))))
     return imputation.impute_ages(resolve_age(rated, config.AS_OF))
+
+
+def similar_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each selected player, the five nearest same-position profiles."""
+    return similarity.nearest_profiles(selected_players(spark, base_dir), k=5)

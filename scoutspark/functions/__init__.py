@@ -12,18 +12,20 @@ from scoutspark.functions.numbers import (
     round_half_even,
 )
 from scoutspark.functions.rules import (
+    blank,
     coverage_radius,
     coverage_tier,
     division_rank,
     league_category,
     origin_family,
     transfer_class,
+    youth_side,
 )
 from scoutspark.functions.text import percent_encode, player_label, report_text
 
 __all__ = [
     "age_on", "parse_birth_date", "clean_stat", "finite_or_zero", "parse_decimal",
     "round_half_even", "coverage_radius", "coverage_tier", "division_rank",
-    "league_category", "origin_family", "transfer_class", "percent_encode",
+    "league_category", "origin_family", "transfer_class", "youth_side", "blank", "percent_encode",
     "player_label", "report_text",
 ]

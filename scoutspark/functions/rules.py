@@ -56,9 +56,13 @@ def division_rank(division: Column) -> Column:
     )
 
 
-def origin_family(prev_division: Column) -> Column:
-    """Fold a previous-division value into one of nine origin families."""
-    low = F.lower(prev_division)
+def origin_family(prev_division: Column, lowered: Column | None = None) -> Column:
+    """Fold a previous-division value into one of nine origin families.
+
+    ``lowered`` may carry ``lower(prev_division)`` computed once beforehand
+    (a separate projection), since the rule tests it many times.
+    """
+    low = F.lower(prev_division) if lowered is None else lowered
     return (
         F.when(prev_division == F.lit(config.STAYED), F.lit("Ficou no Plantel"))
         .when(prev_division.isNull(), F.lit("Desconhecido"))
@@ -76,6 +80,19 @@ def origin_family(prev_division: Column) -> Column:
     )
 
 
+def youth_side(prev_club: Column, uppered: Column | None = None) -> Column:
+    """True when the upper-cased previous club contains a youth or reserve
+    marker (plain substrings, spaces included).  ``uppered`` may carry
+    ``upper(prev_club)`` computed once beforehand."""
+    upper = F.upper(prev_club) if uppered is None else uppered
+    return _contains_any(upper, config.YOUTH_MARKERS)
+
+
+def blank(c: Column) -> Column:
+    """Null, or nothing but white space."""
+    return c.isNull() | (F.length(F.translate(c, " \t\n\r\f\u000b", "")) == F.lit(0))
+
+
 def transfer_class(prev_club: Column, prev_division: Column, prev_rank: Column, current_rank: Column) -> Column:
     """Recruitment class of a squad member's move."""
     expr = F.when(prev_club == F.lit(config.STAYED), F.lit(config.CLASS_STAYED))

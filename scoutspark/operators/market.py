@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutspark import config
-from scoutspark.functions import division_rank, origin_family, transfer_class
+from scoutspark.functions import blank, division_rank, origin_family, transfer_class, youth_side
 from scoutspark.operators.dedup import best_per_key
 from scoutspark.operators.filters import exclude_divisions
 
@@ -85,15 +85,6 @@ def previous_division_map(club_division_prev: DataFrame | None, current_map: Dat
     return from_prev.unionByName(current_map.where(~has_map))
 
 
-def _is_youth_side(prev_club: Column) -> Column:
-    upper = F.upper(prev_club)
-    test = None
-    for marker in config.YOUTH_MARKERS:
-        one = upper.contains(marker)
-        test = one if test is None else (test | one)
-    return test
-
-
 def resolve_previous_division(market_kept: DataFrame, prev_map: DataFrame) -> DataFrame:
     """Add ``prev_division``: the division the previous club played in.
 
@@ -108,9 +99,11 @@ def resolve_previous_division(market_kept: DataFrame, prev_map: DataFrame) -> Da
         return market_kept
     prev = F.col("prev_club")
     sentinel = prev.isin(config.STAYED, config.UNKNOWN)
-    needs_map = prev.isNotNull() & ~sentinel & ~_is_youth_side(prev)
+    # Upper-cased once, in its own projection, for the ten marker tests.
+    marked = market_kept.withColumn("_youth", youth_side(prev, F.upper(prev)))
+    needs_map = prev.isNotNull() & ~sentinel & ~F.col("_youth")
     joined = lookup(
-        market_kept,
+        marked,
         F.when(needs_map, prev),
         prev_map.select("club", F.col("division").alias("_mapped")),
         "club",
@@ -121,15 +114,11 @@ def resolve_previous_division(market_kept: DataFrame, prev_map: DataFrame) -> Da
     prev_division = (
         F.when(prev.isNull(), not_found)
         .when(sentinel, prev)
-        .when(_is_youth_side(prev), F.lit(config.YOUTH_DIVISION))
+        .when(F.col("_youth"), F.lit(config.YOUTH_DIVISION))
         .when(F.col("_in_map"), F.col("_mapped"))
         .otherwise(not_found)
     )
-    return joined.withColumn("prev_division", prev_division).drop("_mapped", "_in_map")
-
-
-def _blank(c: Column) -> Column:
-    return c.isNull() | c.rlike(r"^\s*$")
+    return joined.withColumn("prev_division", prev_division).drop("_mapped", "_in_map", "_youth")
 
 
 def classify_transfers(market_resolved: DataFrame, current_map: DataFrame, keep_levels: bool = False) -> DataFrame:
@@ -140,15 +129,18 @@ def classify_transfers(market_resolved: DataFrame, current_map: DataFrame, keep_
     the level comparison uses that value.
     """
     division = F.col("division")
+    flagged = market_resolved.withColumn("_blank", blank(division))
     joined = lookup(
-        market_resolved,
-        F.when(_blank(division), F.col("club")),
+        flagged,
+        F.when(F.col("_blank"), F.col("club")),
         current_map.select("club", F.col("division").alias("_club_division")),
         "club",
         ["_club_division"],
     )
-    current = F.when(_blank(division), F.col("_club_division")).otherwise(division)
-    out = joined.withColumns({"current_division": current}).withColumns(
+    current = F.when(F.col("_blank"), F.col("_club_division")).otherwise(division)
+    out = joined.withColumns(
+        {"current_division": current, "_prev_low": F.lower(F.col("prev_division"))}
+    ).withColumns(
         {
             "prev_rank": division_rank(F.col("prev_division")),
             "current_rank": division_rank(F.col("current_division")),
@@ -159,9 +151,9 @@ def classify_transfers(market_resolved: DataFrame, current_map: DataFrame, keep_
             "transfer_class": transfer_class(
                 F.col("prev_club"), F.col("prev_division"), F.col("prev_rank"), F.col("current_rank")
             ),
-            "origin_family": origin_family(F.col("prev_division")),
+            "origin_family": origin_family(F.col("prev_division"), F.col("_prev_low")),
         }
-    ).drop("_club_division")
+    ).drop("_club_division", "_blank", "_prev_low")
     return out if keep_levels else out.drop("current_division", "prev_rank", "current_rank")
 
 

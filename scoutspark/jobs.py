@@ -179,9 +179,8 @@ def paginate_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scouting_facets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filter options of the scouting sidebar over all curated players."""
-    players = curated_players(spark, base_dir)
-    labelled = players.withColumn("player_label", F.concat(F.col("player"), F.lit(" ("), F.col("club"), F.lit(")")))
-    return facets.scouting_facets(labelled)
+    keyed = scouting.with_selection_keys(curated_players(spark, base_dir))
+    return facets.scouting_facets(keyed)
 
 
 def reportable_players(spark: SparkSession, base_dir: str) -> DataFrame:

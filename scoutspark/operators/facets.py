@@ -17,19 +17,40 @@ def _facet_values(df: DataFrame, facets: dict[str, object]) -> DataFrame:
     return df.select(F.explode(entries).alias("_f")).select("_f.facet", "_f.value").where(F.col("value").isNotNull())
 
 
-def scouting_facets(players: DataFrame) -> DataFrame:
+def _active(column: str, values) -> object:
+    return F.col(column).isin(list(values)) if values else None
+
+
+def scouting_facets(players: DataFrame, filters: config.ScoutingFilters = config.ScoutingFilters()) -> DataFrame:
     """Labels, divisions, clubs and positions offered by the scouting filters.
 
-    Labels, divisions and clubs are ordered by code point; positions by
-    their first appearance in the listing order (games, then minutes, both
-    descending, then row_id).  Distinct values come from one partial
-    aggregate; ordinals from a range-partitioned sort.
+    ``players`` carries ``player_label`` and ``league_category``.  Each list
+    sees only the filters before it in the sidebar (label, category,
+    division, club); the minimum of games does not apply.  Labels, divisions
+    and clubs are ordered by code point; positions by their first appearance
+    in the listing order (games, then minutes, both descending, then
+    row_id).  Distinct values come from one partial aggregate; ordinals from
+    a range-partitioned sort.
     """
+    gates = [
+        _active("player_label", filters.labels),
+        _active("league_category", filters.categories),
+        _active("division", filters.divisions),
+        _active("club", filters.clubs),
+    ]
+
+    def seen_after(count: int, value):
+        test = None
+        for gate in gates[:count]:
+            if gate is not None:
+                test = gate if test is None else (test & gate)
+        return value if test is None else F.when(F.coalesce(test, F.lit(False)), value)
+
     facets = {
-        "label": F.col("player_label"),
-        "division": F.col("division"),
-        "club": F.col("club"),
-        "position": F.col("field_position"),
+        "label": seen_after(0, F.col("player_label")),
+        "division": seen_after(2, F.col("division")),
+        "club": seen_after(3, F.col("club")),
+        "position": seen_after(4, F.col("field_position")),
     }
     first_seen = F.struct(-F.col("games"), -F.col("mins"), F.col("row_id"))
     entries = F.array(*[F.struct(F.lit(name).alias("facet"), expr.alias("value")) for name, expr in facets.items()])

@@ -68,6 +68,16 @@ def prepare_players(raw: DataFrame, settings: config.CurationSettings = config.C
     return enriched.select(*schema.CURATED_COLUMNS)
 
 
+def with_selection_keys(players: DataFrame) -> DataFrame:
+    """Curated players with the label and league-category filter keys."""
+    return players.withColumns(
+        {
+            "player_label": player_label(F.col("player"), F.col("club")),
+            "league_category": league_category(F.col("division")),
+        }
+    )
+
+
 def scouting_selection(players: DataFrame, filters_: config.ScoutingFilters = config.ScoutingFilters()) -> DataFrame:
     """Curated players with the label and league-category keys, filtered.
 
@@ -75,12 +85,7 @@ def scouting_selection(players: DataFrame, filters_: config.ScoutingFilters = co
     position, age range, minimum games); Catalyst merges them into one
     predicate.
     """
-    df = players.withColumns(
-        {
-            "player_label": player_label(F.col("player"), F.col("club")),
-            "league_category": league_category(F.col("division")),
-        }
-    )
+    df = with_selection_keys(players)
     df = filters.filter_in(
         df,
         {

@@ -77,3 +77,19 @@ def test_stats_cleaning_never_leaves_nulls(spark, sample_dir):
     cleaned = coerce_stats(jobs.raw_players(spark, sample_dir))
     for c in config.STAT_COLUMNS:
         assert cleaned.where(F.col(c).isNull() | F.isnan(c)).count() == 0
+
+
+def test_facets_see_only_the_filters_before_them(spark, sample_dir):
+    from scoutspark.operators import facets
+    from scoutspark.plans import scouting
+
+    keyed = scouting.with_selection_keys(jobs.curated_players(spark, sample_dir))
+    division = keyed.where(F.col("division").isNotNull()).first()["division"]
+    chosen = config.ScoutingFilters(divisions=(division,))
+    got = facets.scouting_facets(keyed, chosen)
+    counts = {r["facet"]: r["count"] for r in got.groupBy("facet").count().collect()}
+    assert counts["label"] == keyed.where(F.col("player_label").isNotNull()).select("player_label").distinct().count()
+    assert counts["division"] == keyed.where(F.col("division").isNotNull()).select("division").distinct().count()
+    in_division = keyed.where(F.col("division") == division)
+    assert counts["club"] == in_division.where(F.col("club").isNotNull()).select("club").distinct().count()
+    assert counts["position"] == in_division.where(F.col("field_position").isNotNull()).select("field_position").distinct().count()

@@ -474,3 +474,15 @@ def age_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each selected player, the five nearest same-position profiles."""
     return similarity.nearest_profiles(selected_players(spark, base_dir), k=5)
+
+
+# ---------------------------------------------------------------- further summaries
+
+def club_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per club, the age make-up of the curated players."""
+    return summaries.club_age_profile(curated_players(spark, base_dir))
+
+
+def transfer_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division, how squad members arrived (transfer, loan, free, ...)."""
+    return summaries.transfer_type_mix(classified_market(spark, base_dir))

@@ -146,3 +146,34 @@ def feeder_clubs_per_division(market: DataFrame, n: int = 5) -> DataFrame:
 def transfer_highlights_rows(selection: DataFrame) -> DataFrame:
     """Rows with an international cap or top-academy past."""
     return filter_pedigree(selection)
+
+
+def club_age_profile(players: DataFrame, age_limit: int = config.YOUTH_AGE_LIMIT) -> DataFrame:
+    """Per club: curated players, how many have a known age, the mean known
+    age, and how many (and what share of the known ages) are under age."""
+    counts = (
+        players.where(F.col("club").isNotNull())
+        .groupBy("club")
+        .agg(
+            F.count(F.lit(1)).alias("players"),
+            F.count("age").alias("known_ages"),
+            F.avg("age").alias("mean_age"),
+            F.count_if(F.col("age") < F.lit(age_limit)).alias("under_23"),
+        )
+    )
+    return counts.withColumn(
+        "under_23_share",
+        F.when(F.col("known_ages") > 0, F.lit(100.0) * F.col("under_23") / F.col("known_ages")),
+    )
+
+
+def transfer_type_mix(market: DataFrame) -> DataFrame:
+    """Per division: squad members by how they arrived (null as its own
+    type), with the share of the division's rows."""
+    counts = (
+        market.where(F.col("division").isNotNull())
+        .groupBy("division", "transfer_type")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    total = F.sum("rows").over(Window.partitionBy("division"))
+    return counts.withColumn("pct", F.lit(100.0) * F.col("rows") / total)

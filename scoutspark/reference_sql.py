@@ -774,3 +774,24 @@ SELECT 'origin_benchmark' AS report, ({_count_of(ORIGIN_BENCHMARK_SQL)}) AS rows
 UNION ALL SELECT 'transfer_list', ({_count_of(TRANSFER_LIST_SQL)})
 UNION ALL SELECT 'transfer_highlights', ({_count_of(TRANSFER_HIGHLIGHTS_SQL)})
 """
+
+# ------------------------------------------------------------ further summaries
+
+CLUB_AGE_PROFILE_SQL = _with(
+    CURATED_PLAYERS_CTES,
+    """
+SELECT club, count(*) AS players, count(age) AS known_ages, avg(age) AS mean_age,
+       count(*) FILTER (WHERE age < 23) AS under_23,
+       CASE WHEN count(age) > 0 THEN 100.0 * count(*) FILTER (WHERE age < 23) / count(age) END AS under_23_share
+FROM curated WHERE club IS NOT NULL GROUP BY club
+""",
+)
+
+TRANSFER_TYPE_MIX_SQL = _with(
+    MARKET_CTES,
+    """
+SELECT division, transfer_type, count(*) AS rows,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY division) AS pct
+FROM prepared WHERE division IS NOT NULL GROUP BY division, transfer_type
+""",
+)

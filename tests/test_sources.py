@@ -57,3 +57,18 @@ def test_readers_see_the_newest_published_version(spark, scratch_dir):
     publish(spark.createDataFrame([(2, "B", "Y"), (3, "C", None)], schema.CLUB_DIVISION), root)
     got = sorted(r["row_id"] for r in read_current(spark, root, schema.CLUB_DIVISION).collect())
     assert got == [2, 3]
+
+
+def test_market_falls_back_to_selected_players_only_without_a_squad_source(spark, sample_dir, scratch_dir):
+    from scoutspark import jobs
+    from scoutspark.plans.market import FALLBACK_COLUMNS, load_market
+
+    selection = jobs.selected_players(spark, sample_dir)
+    missing = [os.path.join(scratch_dir, "no-market")]
+    fallback = load_market(spark, missing, lambda: selection)
+    assert tuple(fallback.columns) == FALLBACK_COLUMNS
+    assert fallback.count() == selection.count()
+    present = load_market(spark, [table_path(sample_dir, "market")], lambda: selection)
+    assert present.count() == read_named(spark, sample_dir, "market").count()
+    without_history = load_market(spark, missing, lambda: selection.drop("prev_club"))
+    assert without_history.count() == 0 and without_history.schema == schema.MARKET

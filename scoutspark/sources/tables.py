@@ -86,13 +86,15 @@ def load_first_available(
 
 
 def read_optional(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
-    """Read a table that may be missing or unreadable; None in that case.
+    """Read a table that may be missing, unreadable or empty; None then.
 
-    Emptiness is left to the caller, which can test it lazily.
+    Reading one row settles all three on the driver, so a caller can pick
+    its plan (for example a fallback table) instead of carrying both.
     """
     try:
         df = read_named(spark, base_dir, name)
-        df.take(1)
+        if not df.take(1):
+            return None
     except Exception:  # missing path or unreadable file
         return None
     return df

@@ -72,3 +72,17 @@ def test_market_falls_back_to_selected_players_only_without_a_squad_source(spark
     assert present.count() == read_named(spark, sample_dir, "market").count()
     without_history = load_market(spark, missing, lambda: selection.drop("prev_club"))
     assert without_history.count() == 0 and without_history.schema == schema.MARKET
+
+
+def test_previous_map_falls_back_only_without_a_usable_previous_table(spark, sample_dir, scratch_dir):
+    from scoutspark import jobs
+
+    for case in ("missing", "empty"):
+        folder = os.path.join(scratch_dir, case)
+        for name in ("market", "club_division"):
+            read_named(spark, sample_dir, name).write.parquet(table_path(folder, name))
+        if case == "empty":
+            spark.createDataFrame([], schema.CLUB_DIVISION).write.parquet(table_path(folder, "club_division_prev"))
+        previous = sorted(jobs.previous_division_map(spark, folder).collect())
+        current = sorted(jobs.current_division_map(spark, folder).collect())
+        assert previous == current, case

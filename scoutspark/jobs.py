@@ -397,7 +397,7 @@ def refresh_players_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return curated.refresh_snapshot(spark, raw_players(spark, base_dir), root)
 
 
-UPSERT_SPLIT = datetime.datetime(2026, 1, 1, 0, 0, 0)
+UPSERT_SPLIT = datetime.datetime(2026, 1, 1, 0, 0, 0, tzinfo=datetime.timezone.utc)
 
 
 def upsert_players_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -405,7 +405,7 @@ def upsert_players_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     the later lines in as one batch."""
     root = _scoped(spark, base_dir, "tables", "curated_players_upsert", new_version_id())
     raw = raw_players(spark, base_dir)
-    split = F.lit(UPSERT_SPLIT).cast("timestamp")
+    split = F.lit(UPSERT_SPLIT)
     curated.refresh_snapshot(spark, raw.where(F.col("scraped_at") < split), root)
     return curated.upsert_batch(spark, raw.where(F.col("scraped_at") >= split), root)
 

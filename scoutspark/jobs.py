@@ -350,10 +350,15 @@ def approx_frequent_previous_clubs(spark: SparkSession, base_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- sources and sinks
 
+# Layout generation of maintained state; a new layout starts fresh state and
+# stream progress instead of resuming from folders it cannot read.
+STATE_LAYOUT = "layout-2"
+
+
 def _scoped(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A working folder for a job over the tables of ``base_dir``."""
     digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, *parts, digest)
+    return work_path(spark, STATE_LAYOUT, *parts, digest)
 
 
 def load_players_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:

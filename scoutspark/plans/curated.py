@@ -1,99 +1,150 @@
 """The curated players table as a maintained, versioned table.
 
-State is two tables published together: the curated rows (one per name)
-and each club's largest games over every line seen, which the share of
-playing time needs even for lines that lost the dedup.  A rebuild publishes
-a fresh state from the whole input; a merge combines the current state with
-a batch of new lines.  Both are idempotent: the winner per name and the
-club maxima are maxima, so applying a batch twice changes nothing, and a
+State is published as one version holding:
+
+* the name rows — one enriched winning line per player name, stored without
+  the share of playing time and split into hash buckets of the name;
+* the club maxima — each club's largest games over every line seen, which
+  the share of playing time needs even for lines that lost the dedup;
+* a manifest naming the folder of every bucket.
+
+The share of playing time is derived when the state is read (a join with
+the small club-maxima table), so a change in a club's maximum never
+rewrites stored rows.  A merge rewrites only the buckets of the names in
+the batch: its manifest points at the new folders for those and at earlier
+versions' folders for the rest.  A rebuild writes every bucket.  Merges are
+idempotent (the winner per name and the club maxima are maxima), and a
 merge stopped part way never becomes the current version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from scoutspark import config, schema
-from scoutspark.functions import finite_or_zero, round_half_even
 from scoutspark.operators import cleaning
 from scoutspark.operators.dedup import best_per_key
-from scoutspark.plans.scouting import curate_winners, ordering_ready, prepare_players
-from scoutspark.sources.versioned import publish_many, read_current_part
+from scoutspark.plans.scouting import curate_winners, ordering_ready
+from scoutspark.sources.versioned import current_version_path, log_version, new_version_id
 
 CLUB_MAX = StructType([StructField("club", StringType()), StructField("club_max_games", DoubleType())])
-PLAYERS_PART, CLUB_MAX_PART = "players", "club_max"
-
-
-def build_state(raw: DataFrame, settings: config.CurationSettings = config.CurationSettings()) -> dict[str, DataFrame]:
-    """Curated rows and club maxima from a whole input."""
-    lines = ordering_ready(raw)
-    return {
-        PLAYERS_PART: prepare_players(raw, settings),
-        CLUB_MAX_PART: cleaning.club_max_games(lines.select("club", "games")),
-    }
+MANIFEST = StructType([StructField("bucket", IntegerType()), StructField("path", StringType())])
+STORED_COLUMNS = tuple(c for c in schema.CURATED_COLUMNS if c != "team_time_pct")
+STORED = StructType([schema.CURATED_PLAYERS[c] for c in STORED_COLUMNS])
+PLAYERS_PART, ROWS_PART, CLUB_MAX_PART, MANIFEST_PART = "players", "rows", "club_max", "manifest"
+
+# Name buckets of the stored rows; a merge rewrites the buckets its names
+# fall in.  Choose it so a bucket stays a modest file at the table's size.
+DEFAULT_BUCKETS = 32
+
+
+def name_bucket(name: Column, buckets: int) -> Column:
+    """Hash bucket of a player name (null names share one bucket)."""
+    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
+
+
+def _stored_rows(lines: DataFrame, settings: config.CurationSettings, buckets: int) -> DataFrame:
+    winners = curate_winners(lines, settings).select(*STORED_COLUMNS)
+    return winners.withColumn("bucket", name_bucket(F.col(settings.dedup_key), buckets))
+
+
+def _publish(
+    spark: SparkSession,
+    root: str,
+    rows: DataFrame,
+    club_max: DataFrame,
+    kept_manifest: DataFrame | None,
+) -> str:
+    """Write rewritten buckets, club maxima and manifest; then log the version."""
+    version = new_version_id()
+    path = posixpath.join(root, "data", version)
+    rows_path = posixpath.join(path, ROWS_PART)
+    rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(rows_path)
+    club_max.write.mode("errorifexists").parquet(posixpath.join(path, CLUB_MAX_PART))
+    written = spark.read.schema(StructType([*STORED.fields, StructField("bucket", IntegerType())])).option(
+        "basePath", rows_path
+    ).parquet(rows_path).select("bucket").distinct()
+    manifest = written.select(
+        "bucket", F.concat(F.lit(rows_path + "/bucket="), F.col("bucket").cast("string")).alias("path")
+    )
+    if kept_manifest is not None:
+        manifest = manifest.unionByName(kept_manifest.join(written, on="bucket", how="left_anti"))
+    manifest.coalesce(1).write.mode("errorifexists").parquet(posixpath.join(path, MANIFEST_PART))
+    log_version(spark, root, version, path)
+    return path
 
 
 def read_state(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
-    players = read_current_part(spark, root, PLAYERS_PART, schema.CURATED_PLAYERS)
-    if players is None:
+    """The current state: stored rows, club maxima, manifest, and the
+    curated players (stored rows with the share of playing time)."""
+    path = current_version_path(spark, root)
+    if path is None:
         return None
-    return {PLAYERS_PART: players, CLUB_MAX_PART: read_current_part(spark, root, CLUB_MAX_PART, CLUB_MAX)}
-
-
-def empty_state(spark: SparkSession) -> dict[str, DataFrame]:
-    return {
-        PLAYERS_PART: spark.createDataFrame([], schema.CURATED_PLAYERS),
-        CLUB_MAX_PART: spark.createDataFrame([], CLUB_MAX),
-    }
-
-
-def _share(mins, club_max):
-    return round_half_even(finite_or_zero(F.try_divide(mins, club_max * F.lit(90.0)) * F.lit(100.0)), 1)
+    manifest = spark.read.schema(MANIFEST).parquet(posixpath.join(path, MANIFEST_PART))
+    folders = [r["path"] for r in manifest.select("path").collect()]  # one entry per bucket
+    rows = spark.read.schema(STORED).parquet(*folders) if folders else spark.createDataFrame([], STORED)
+    club_max = spark.read.schema(CLUB_MAX).parquet(posixpath.join(path, CLUB_MAX_PART))
+    players = cleaning.team_time_share(rows, club_max).select(*schema.CURATED_COLUMNS)
+    return {ROWS_PART: rows, CLUB_MAX_PART: club_max, MANIFEST_PART: manifest, PLAYERS_PART: players}
+
+
+def refresh_snapshot(
+    spark: SparkSession,
+    raw: DataFrame,
+    root: str,
+    settings: config.CurationSettings = config.CurationSettings(),
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Rebuild the curated table from the whole input and swap it in."""
+    lines = ordering_ready(raw)
+    rows = _stored_rows(lines, settings, buckets)
+    club_max = cleaning.club_max_games(lines.select("club", "games"))
+    _publish(spark, root, rows, club_max, kept_manifest=None)
+    return read_state(spark, root)[PLAYERS_PART]
 
 
-def merge_batch(
-    state: dict[str, DataFrame], batch_raw: DataFrame, settings: config.CurationSettings = config.CurationSettings()
-) -> dict[str, DataFrame]:
-    """Merge new raw lines into the curated state, keyed by player name.
+def upsert_batch(
+    spark: SparkSession,
+    batch_raw: DataFrame,
+    root: str,
+    settings: config.CurationSettings = config.CurationSettings(),
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Merge a batch of raw lines into the current curated table, keyed by
+    player name, and publish the result.
 
     A batch line replaces the kept line of its name only if it wins the
-    dedup order.  Club maxima take the batch's lines into account, and the
-    share of playing time is recomputed for new winners and for every row
-    of a club whose maximum changed; other rows keep their value.
+    dedup order.  Only the buckets of the batch's names are read and
+    rewritten; club maxima take the batch's lines into account, and the
+    share of playing time of every row of a club whose maximum changed
+    follows on the next read.
     """
-    old_players, old_max = state[PLAYERS_PART], state[CLUB_MAX_PART]
+    state = read_state(spark, root)
     lines = ordering_ready(batch_raw)
+    batch_rows = _stored_rows(lines, settings, buckets)
     batch_max = cleaning.club_max_games(lines.select("club", "games"))
-    new_max = old_max.unionByName(batch_max).groupBy("club").agg(F.max("club_max_games").alias("club_max_games"))
-    changed = (
-        new_max.join(old_max.withColumnRenamed("club_max_games", "_old_max"), on="club", how="left")
-        .where(F.col("_old_max").isNull() | (F.col("_old_max") != F.col("club_max_games")))
-        .select("club", F.lit(True).alias("_changed"))
+    if state is None:
+        _publish(spark, root, batch_rows, batch_max, kept_manifest=None)
+        return read_state(spark, root)[PLAYERS_PART]
+    # At most ``buckets`` values, so the list is bounded.
+    touched = [r["bucket"] for r in batch_rows.select("bucket").distinct().collect()]
+    folders = [
+        r["path"] for r in state[MANIFEST_PART].where(F.col("bucket").isin(touched)).select("path").collect()
+    ]
+    old_touched = (
+        spark.read.schema(STORED).parquet(*folders) if folders else spark.createDataFrame([], STORED)
+    ).withColumn("bucket", name_bucket(F.col(settings.dedup_key), buckets))
+    merged = best_per_key(
+        old_touched.unionByName(batch_rows),
+        ["bucket", settings.dedup_key],
+        [F.col("games"), F.col("mins"), -F.col("row_id")],
     )
-    batch_rows = curate_winners(lines, settings).withColumn("team_time_pct", F.lit(None).cast("double"))
-    candidates = old_players.withColumn("_new", F.lit(False)).unionByName(
-        batch_rows.select(*schema.CURATED_COLUMNS).withColumn("_new", F.lit(True))
+    club_max = (
+        state[CLUB_MAX_PART].unionByName(batch_max).groupBy("club").agg(F.max("club_max_games").alias("club_max_games"))
     )
-    winners = best_per_key(candidates, settings.dedup_key, [F.col("games"), F.col("mins"), -F.col("row_id")])
-    rated = winners.join(new_max, on="club", how="left").join(changed, on="club", how="left")
-    recompute = F.col("_new") | F.coalesce(F.col("_changed"), F.lit(False))
-    share = F.when(F.col("club").isNull(), F.lit(0.0)).otherwise(_share(F.col("mins"), F.col("club_max_games")))
-    players = rated.withColumn(
-        "team_time_pct", F.when(recompute, share).otherwise(F.col("team_time_pct"))
-    ).select(*schema.CURATED_COLUMNS)
-    return {PLAYERS_PART: players, CLUB_MAX_PART: new_max}
-
-
-def refresh_snapshot(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Rebuild the curated table from the whole input and swap it in."""
-    publish_many(build_state(raw), root)
-    return read_state(spark, root)[PLAYERS_PART]
-
-
-def upsert_batch(spark: SparkSession, batch_raw: DataFrame, root: str) -> DataFrame:
-    """Merge a batch into the current curated table and publish the result."""
-    state = read_state(spark, root) or empty_state(spark)
-    publish_many(merge_batch(state, batch_raw), root)
+    _publish(spark, root, merged, club_max, kept_manifest=state[MANIFEST_PART])
     return read_state(spark, root)[PLAYERS_PART]

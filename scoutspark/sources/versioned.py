@@ -59,7 +59,8 @@ def _write(df: DataFrame, path: str, fmt: str, partition_by: tuple[str, ...] = (
     writer.save(path)
 
 
-def _log(spark: SparkSession, root: str, version: str, path: str) -> None:
+def log_version(spark: SparkSession, root: str, version: str, path: str) -> None:
+    """Make the fully written version at ``path`` the current one."""
     entry = spark.createDataFrame(
         [(version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
     )
@@ -71,7 +72,7 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by: tuple[
     version = new_version_id()
     path = posixpath.join(root, "data", version)
     _write(df, path, fmt, partition_by)
-    _log(df.sparkSession, root, version, path)
+    log_version(df.sparkSession, root, version, path)
     return path
 
 
@@ -89,7 +90,7 @@ def publish_many(frames: dict[str, DataFrame], root: str) -> str:
     for name, df in frames.items():
         spark = df.sparkSession
         _write(df, posixpath.join(path, name), "parquet")
-    _log(spark, root, version, path)
+    log_version(spark, root, version, path)
     return path
 
 

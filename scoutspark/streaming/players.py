@@ -2,49 +2,47 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutspark import schema
 from scoutspark.operators.coverage import club_coverage
-from scoutspark.plans.curated import PLAYERS_PART, empty_state, merge_batch, read_state
+from scoutspark.plans.curated import PLAYERS_PART, read_state, upsert_batch
 from scoutspark.plans.scouting import scouting_selection
-from scoutspark.sources.versioned import publish_many, read_current_part
+from scoutspark.sources.versioned import publish, read_current
 from scoutspark.streaming.runner import run_available
 
-COVERAGE_PART = "coverage"
-
 
 def _merge_handler(
-    spark: SparkSession, root: str, derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None
+    spark: SparkSession, root: str, after: Callable[[DataFrame], None] | None = None
 ) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = read_state(spark, root) or empty_state(spark)
-        merged = merge_batch(state, batch)
-        frames = dict(merged)
-        if derive is not None:
-            frames.update(derive(merged[PLAYERS_PART]))
-        publish_many(frames, root)
+        players = upsert_batch(spark, batch, posixpath.join(root, "curated"))
+        if after is not None:
+            after(players)
 
     return handle
 
 
 def refresh_players(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Keep the curated players table at ``root`` current with a stream of
-    raw lines; returns the table after every available line is applied."""
+    """Keep the curated players table under ``root`` current with a stream
+    of raw lines; returns the table after every available line is applied."""
     run_available(lines, _merge_handler(spark, root), root)
-    return read_current_part(spark, root, PLAYERS_PART, schema.CURATED_PLAYERS)
+    return read_state(spark, posixpath.join(root, "curated"))[PLAYERS_PART]
 
 
 def refresh_club_coverage(spark: SparkSession, lines: DataFrame, geo: DataFrame, root: str) -> DataFrame:
     """Keep the club coverage table current with a stream of raw lines.
 
-    Coverage is derived from the curated state after each merge, so a line
-    that loses the dedup later leaves the counts."""
+    After each merge the coverage is derived again from the curated state
+    and published as a new version, so a line that later loses the dedup
+    leaves the counts.  A replayed batch re-derives the same table."""
+    coverage_root = posixpath.join(root, "coverage")
 
-    def derive(players: DataFrame) -> dict[str, DataFrame]:
-        return {COVERAGE_PART: club_coverage(scouting_selection(players), geo)}
+    def after(players: DataFrame) -> None:
+        publish(club_coverage(scouting_selection(players), geo), coverage_root)
 
-    run_available(lines, _merge_handler(spark, root, derive), root)
-    return read_current_part(spark, root, COVERAGE_PART, schema.COVERAGE)
+    run_available(lines, _merge_handler(spark, root, after), root)
+    return read_current(spark, coverage_root, schema.COVERAGE)

@@ -36,13 +36,27 @@ def test_merging_batches_equals_a_rebuild_and_replays_change_nothing(spark, samp
     raw = read_named(spark, sample_dir, "players")
     root = os.path.join(scratch_dir, "curated")
     curated.refresh_snapshot(spark, raw.where(F.col("row_id") % 3 == 0), root)
-    curated.upsert_batch(spark, raw.where(F.col("row_id") % 3 != 0), root)
+    curated.upsert_batch(spark, raw.where(F.col("row_id") % 3 == 1), root)
+    curated.upsert_batch(spark, raw.where(F.col("row_id") % 3 == 2), root)
     merged = curated.read_state(spark, root)["players"]
     assert _same_rows(merged, prepare_players(raw))
     curated.upsert_batch(spark, raw.where(F.col("row_id") % 3 == 1), root)
     assert _same_rows(curated.read_state(spark, root)["players"], prepare_players(raw))
 
 
+def test_a_merge_rewrites_only_the_buckets_of_its_names(spark, sample_dir, scratch_dir):
+    raw = read_named(spark, sample_dir, "players")
+    root = os.path.join(scratch_dir, "curated")
+    curated.refresh_snapshot(spark, raw, root, buckets=8)
+    before = {r["bucket"]: r["path"] for r in curated.read_state(spark, root)["manifest"].collect()}
+    name = raw.where(F.col("player").isNotNull()).first()["player"]
+    curated.upsert_batch(spark, raw.where(F.col("player") == name), root, buckets=8)
+    after = {r["bucket"]: r["path"] for r in curated.read_state(spark, root)["manifest"].collect()}
+    assert set(after) == set(before)
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert _same_rows(curated.read_state(spark, root)["players"], prepare_players(raw))
+
+
 def test_late_lines_win_when_they_rank_first(spark, scratch_dir):
     # made-up lines: the late one was scraped earlier but has more games
     names = schema.RAW_PLAYERS.fieldNames()

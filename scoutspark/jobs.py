@@ -352,7 +352,7 @@ def approx_frequent_previous_clubs(spark: SparkSession, base_dir: str) -> DataFr
 
 # Layout generation of maintained state; a new layout starts fresh state and
 # stream progress instead of resuming from folders it cannot read.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
 
 
 def _scoped(spark: SparkSession, base_dir: str, *parts: str) -> str:

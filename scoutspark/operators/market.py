@@ -56,8 +56,34 @@ def _winners(df: DataFrame, ordering: Column) -> DataFrame:
     ).select("club", "division")
 
 
-def current_division_map(club_division: DataFrame, market_kept: DataFrame) -> DataFrame:
-    """One current division per non-null club.
+def market_ends(market_kept: DataFrame) -> DataFrame:
+    """Per non-null club, the row id and division of its first and last
+    market rows (one partial aggregate)."""
+    return (
+        market_kept.where(F.col("club").isNotNull())
+        .groupBy("club")
+        .agg(
+            F.min("row_id").alias("first_row_id"),
+            F.min_by("division", "row_id").alias("first_division"),
+            F.max("row_id").alias("last_row_id"),
+            F.max_by("division", "row_id").alias("last_division"),
+        )
+    )
+
+
+def merge_market_ends(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ends over the rows of both inputs (first and last rows are extrema)."""
+    both = old.unionByName(new)
+    return both.groupBy("club").agg(
+        F.min("first_row_id").alias("first_row_id"),
+        F.min_by("first_division", "first_row_id").alias("first_division"),
+        F.max("last_row_id").alias("last_row_id"),
+        F.max_by("last_division", "last_row_id").alias("last_division"),
+    )
+
+
+def current_map_from_ends(club_division: DataFrame, ends: DataFrame) -> DataFrame:
+    """The current division map from the club map and the market's ends.
 
     With a non-empty club map, each of its clubs takes the division of its
     last row (largest row_id), even a null one, and clubs it lacks take the
@@ -67,12 +93,17 @@ def current_division_map(club_division: DataFrame, market_kept: DataFrame) -> Da
     """
     has_map = club_division.select(F.count(F.lit(1)) > F.lit(0)).scalar()
     from_map = _winners(club_division, F.col("row_id"))
-    from_market = _winners(
-        market_kept, F.when(has_map, -F.col("row_id")).otherwise(F.col("row_id"))
+    from_market = ends.select(
+        "club", F.when(has_map, F.col("first_division")).otherwise(F.col("last_division")).alias("division")
     )
     return from_map.unionByName(from_market.join(from_map, on="club", how="left_anti"))
 
 
+def current_division_map(club_division: DataFrame, market_kept: DataFrame) -> DataFrame:
+    """One current division per non-null club (see :func:`current_map_from_ends`)."""
+    return current_map_from_ends(club_division, market_ends(market_kept))
+
+
 def previous_division_map(club_division_prev: DataFrame | None, current_map: DataFrame) -> DataFrame:
     """One previous-season division per non-null club: the last row of the
     previous-season map.  Only when that map is missing (None) or empty does
@@ -157,6 +188,19 @@ def classify_transfers(market_resolved: DataFrame, current_map: DataFrame, keep_
     return out if keep_levels else out.drop("current_division", "prev_rank", "current_rank")
 
 
+def classify_market(
+    market: DataFrame,
+    current_map: DataFrame,
+    prev_map: DataFrame,
+    excluded: Sequence[str] = config.MARKET_EXCLUDED_DIVISIONS,
+) -> DataFrame:
+    """Classify squad rows against given current and previous-season maps."""
+    kept = exclude_divisions(market, excluded)
+    classified = classify_transfers(resolve_previous_division(kept, prev_map), current_map)
+    added = [c for c in ("prev_division", "transfer_class", "origin_family") if c not in market.columns]
+    return classified.select(*market.columns, *added)
+
+
 def prepare_market(
     market: DataFrame,
     club_division: DataFrame,
@@ -166,9 +210,6 @@ def prepare_market(
     """Classify every squad member: previous division, recruitment class and
     origin family.  Rows of the excluded divisions are dropped; nothing else
     is cleaned or deduplicated."""
-    kept = exclude_divisions(market, excluded)
-    current = current_division_map(club_division, kept)
+    current = current_division_map(club_division, exclude_divisions(market, excluded))
     prev_map = previous_division_map(club_division_prev, current)
-    resolved = resolve_previous_division(kept, prev_map)
-    classified = classify_transfers(resolved, current)
-    return classified.select(*market.columns, *[c for c in ("prev_division", "transfer_class", "origin_family") if c not in market.columns])
+    return classify_market(market, current, prev_map, excluded)

@@ -23,16 +23,15 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from scoutspark import config, schema
 from scoutspark.operators import cleaning
 from scoutspark.operators.dedup import best_per_key
 from scoutspark.plans.scouting import curate_winners, ordering_ready
-from scoutspark.sources.versioned import current_version_path, log_version, new_version_id
+from scoutspark.sources.versioned import publish_buckets, read_bucket_manifest, read_bucketed
 
 CLUB_MAX = StructType([StructField("club", StringType()), StructField("club_max_games", DoubleType())])
-MANIFEST = StructType([StructField("bucket", IntegerType()), StructField("path", StringType())])
 STORED_COLUMNS = tuple(c for c in schema.CURATED_COLUMNS if c != "team_time_pct")
 STORED = StructType([schema.CURATED_PLAYERS[c] for c in STORED_COLUMNS])
 PLAYERS_PART, ROWS_PART, CLUB_MAX_PART, MANIFEST_PART = "players", "rows", "club_max", "manifest"
@@ -52,41 +51,15 @@ def _stored_rows(lines: DataFrame, settings: config.CurationSettings, buckets: i
     return winners.withColumn("bucket", name_bucket(F.col(settings.dedup_key), buckets))
 
 
-def _publish(
-    spark: SparkSession,
-    root: str,
-    rows: DataFrame,
-    club_max: DataFrame,
-    kept_manifest: DataFrame | None,
-) -> str:
-    """Write rewritten buckets, club maxima and manifest; then log the version."""
-    version = new_version_id()
-    path = posixpath.join(root, "data", version)
-    rows_path = posixpath.join(path, ROWS_PART)
-    rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(rows_path)
-    club_max.write.mode("errorifexists").parquet(posixpath.join(path, CLUB_MAX_PART))
-    written = spark.read.schema(StructType([*STORED.fields, StructField("bucket", IntegerType())])).option(
-        "basePath", rows_path
-    ).parquet(rows_path).select("bucket").distinct()
-    manifest = written.select(
-        "bucket", F.concat(F.lit(rows_path + "/bucket="), F.col("bucket").cast("string")).alias("path")
-    )
-    if kept_manifest is not None:
-        manifest = manifest.unionByName(kept_manifest.join(written, on="bucket", how="left_anti"))
-    manifest.coalesce(1).write.mode("errorifexists").parquet(posixpath.join(path, MANIFEST_PART))
-    log_version(spark, root, version, path)
-    return path
-
-
-def read_state(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
-    """The current state: stored rows, club maxima, manifest, and the
-    curated players (stored rows with the share of playing time)."""
-    path = current_version_path(spark, root)
-    if path is None:
+def read_state(spark: SparkSession, root: str, buckets: list[int] | None = None) -> dict[str, DataFrame] | None:
+    """The current state: stored rows (all, or only some buckets), club
+    maxima, manifest, and the curated players (stored rows with the share
+    of playing time)."""
+    current = read_bucket_manifest(spark, root)
+    if current is None:
         return None
-    manifest = spark.read.schema(MANIFEST).parquet(posixpath.join(path, MANIFEST_PART))
-    folders = [r["path"] for r in manifest.select("path").collect()]  # one entry per bucket
-    rows = spark.read.schema(STORED).parquet(*folders) if folders else spark.createDataFrame([], STORED)
+    path, manifest = current
+    rows = read_bucketed(spark, manifest, ROWS_PART, STORED, buckets)
     club_max = spark.read.schema(CLUB_MAX).parquet(posixpath.join(path, CLUB_MAX_PART))
     players = cleaning.team_time_share(rows, club_max).select(*schema.CURATED_COLUMNS)
     return {ROWS_PART: rows, CLUB_MAX_PART: club_max, MANIFEST_PART: manifest, PLAYERS_PART: players}
@@ -103,7 +76,7 @@ def refresh_snapshot(
     lines = ordering_ready(raw)
     rows = _stored_rows(lines, settings, buckets)
     club_max = cleaning.club_max_games(lines.select("club", "games"))
-    _publish(spark, root, rows, club_max, kept_manifest=None)
+    publish_buckets(spark, root, {ROWS_PART: rows}, {CLUB_MAX_PART: club_max})
     return read_state(spark, root)[PLAYERS_PART]
 
 
@@ -128,16 +101,13 @@ def upsert_batch(
     batch_rows = _stored_rows(lines, settings, buckets)
     batch_max = cleaning.club_max_games(lines.select("club", "games"))
     if state is None:
-        _publish(spark, root, batch_rows, batch_max, kept_manifest=None)
+        publish_buckets(spark, root, {ROWS_PART: batch_rows}, {CLUB_MAX_PART: batch_max})
         return read_state(spark, root)[PLAYERS_PART]
     # At most ``buckets`` values, so the list is bounded.
     touched = [r["bucket"] for r in batch_rows.select("bucket").distinct().collect()]
-    folders = [
-        r["path"] for r in state[MANIFEST_PART].where(F.col("bucket").isin(touched)).select("path").collect()
-    ]
-    old_touched = (
-        spark.read.schema(STORED).parquet(*folders) if folders else spark.createDataFrame([], STORED)
-    ).withColumn("bucket", name_bucket(F.col(settings.dedup_key), buckets))
+    old_touched = read_bucketed(spark, state[MANIFEST_PART], ROWS_PART, STORED, touched).withColumn(
+        "bucket", name_bucket(F.col(settings.dedup_key), buckets)
+    )
     merged = best_per_key(
         old_touched.unionByName(batch_rows),
         ["bucket", settings.dedup_key],
@@ -146,5 +116,5 @@ def upsert_batch(
     club_max = (
         state[CLUB_MAX_PART].unionByName(batch_max).groupBy("club").agg(F.max("club_max_games").alias("club_max_games"))
     )
-    _publish(spark, root, merged, club_max, kept_manifest=state[MANIFEST_PART])
+    publish_buckets(spark, root, {ROWS_PART: merged}, {CLUB_MAX_PART: club_max}, state[MANIFEST_PART])
     return read_state(spark, root)[PLAYERS_PART]

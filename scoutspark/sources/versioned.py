@@ -18,7 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 # CSV layout of published tables: a header line, quoted multi-line values,
 # surrounding spaces kept (names differ by them), and nulls written as \N
@@ -123,3 +123,88 @@ def read_current_part(spark: SparkSession, root: str, name: str, schema: StructT
     if path is None:
         return None
     return spark.read.schema(schema).parquet(posixpath.join(path, name))
+
+
+# ---------------------------------------------------------------- bucketed state
+
+BUCKET_MANIFEST = StructType(
+    [
+        StructField("part", StringType(), False),
+        StructField("bucket", IntegerType(), False),
+        StructField("path", StringType(), False),
+    ]
+)
+
+
+def publish_buckets(
+    spark: SparkSession,
+    root: str,
+    bucketed: dict[str, DataFrame],
+    whole: dict[str, DataFrame],
+    kept_manifest: DataFrame | None = None,
+) -> str:
+    """Publish state made of bucketed tables and small whole tables.
+
+    Each frame in ``bucketed`` carries an int ``bucket`` column and is
+    written partitioned by it.  The version's manifest lists, per bucketed
+    table, the folder of every bucket: the ones just written, and for the
+    rest the folders named by ``kept_manifest`` (the previous version's);
+    a rewritten bucket must hold all of its rows.  Tables in ``whole`` are
+    written in full.
+    """
+    version = new_version_id()
+    path = posixpath.join(root, "data", version)
+    written_parts = []
+    for name, df in bucketed.items():
+        part_path = posixpath.join(path, name)
+        df.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(part_path)
+        present = (
+            spark.read.schema(StructType([StructField("bucket", IntegerType())]))
+            .option("basePath", part_path)
+            .parquet(part_path)
+            .select("bucket")
+            .distinct()
+        )
+        written_parts.append(
+            present.select(
+                F.lit(name).alias("part"),
+                "bucket",
+                F.concat(F.lit(part_path + "/bucket="), F.col("bucket").cast("string")).alias("path"),
+            )
+        )
+    for name, df in whole.items():
+        df.write.mode("errorifexists").parquet(posixpath.join(path, name))
+    manifest = None
+    for part in written_parts:
+        manifest = part if manifest is None else manifest.unionByName(part)
+    if manifest is None:
+        manifest = spark.createDataFrame([], BUCKET_MANIFEST)
+    if kept_manifest is not None:
+        manifest = manifest.unionByName(
+            kept_manifest.join(manifest.select("part", "bucket"), on=["part", "bucket"], how="left_anti")
+        )
+    manifest.coalesce(1).write.mode("errorifexists").parquet(
+        posixpath.join(path, "_manifest")
+    )
+    log_version(spark, root, version, path)
+    return path
+
+
+def read_bucket_manifest(spark: SparkSession, root: str) -> tuple[str, DataFrame] | None:
+    """The current version's folder and manifest, or None when unpublished."""
+    path = current_version_path(spark, root)
+    if path is None:
+        return None
+    return path, spark.read.schema(BUCKET_MANIFEST).parquet(posixpath.join(path, "_manifest"))
+
+
+def read_bucketed(
+    spark: SparkSession, manifest: DataFrame, part: str, schema: StructType, buckets: list[int] | None = None
+) -> DataFrame:
+    """Rows of a bucketed table (optionally only some buckets).  The folder
+    list has one entry per bucket, so collecting it is bounded."""
+    entries = manifest.where(F.col("part") == part)
+    if buckets is not None:
+        entries = entries.where(F.col("bucket").isin(buckets))
+    folders = [r["path"] for r in entries.select("path").collect()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -49,6 +49,7 @@ def test_a_merge_rewrites_only_the_buckets_of_its_names(spark, sample_dir, scrat
     root = os.path.join(scratch_dir, "curated")
     curated.refresh_snapshot(spark, raw, root, buckets=8)
     before = {r["bucket"]: r["path"] for r in curated.read_state(spark, root)["manifest"].collect()}
+    assert len(before) == 8
     name = raw.where(F.col("player").isNotNull()).first()["player"]
     curated.upsert_batch(spark, raw.where(F.col("player") == name), root, buckets=8)
     after = {r["bucket"]: r["path"] for r in curated.read_state(spark, root)["manifest"].collect()}
@@ -120,3 +121,15 @@ def test_snapshot_job_matches_reference(spark, sample_dir):
 
     problems = compare(jobs.refresh_players_snapshot(spark, sample_dir), sample_dir, reference_sql.PREPARE_PLAYERS_SQL)
     assert not problems
+
+
+def test_market_stream_without_a_previous_season_map(spark, sample_dir, scratch_dir):
+    market = read_named(spark, sample_dir, "market")
+    current = read_named(spark, sample_dir, "club_division")
+    source = os.path.join(scratch_dir, "incoming")
+    ids = sorted(r["row_id"] for r in market.select("row_id").collect())
+    third = ids[len(ids) // 3]
+    _write_batches(market, source, [(third, 10**18), (0, third)])
+    stream = file_stream(spark, source, schema.MARKET, max_files_per_trigger=1, recursive=True)
+    got = stream_market.refresh_market(spark, stream, current, None, os.path.join(scratch_dir, "state"), buckets=4)
+    assert _same_rows(got[stream_market.CLASSIFIED_PART], prepare_market(market, current, None))

@@ -47,18 +47,22 @@ from scoutspark.streaming.runner import file_stream
 # ---------------------------------------------------------------- inputs
 
 def raw_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw stat lines."""
     return read_named(spark, base_dir, "players")
 
 
 def curated_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The curated one-row-per-name players table (lazy)."""
     return scouting.prepare_players(raw_players(spark, base_dir))
 
 
 def selected_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated players passing the default scouting filters."""
     return scouting.scouting_selection(curated_players(spark, base_dir))
 
 
 def raw_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw squad rows."""
     return read_named(spark, base_dir, "market")
 
 
@@ -68,21 +72,25 @@ def club_maps(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def classified_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every squad member with previous division, class and origin family."""
     current, previous = club_maps(spark, base_dir)
     return market_plan.classified_market(raw_market(spark, base_dir), current, previous)
 
 
 def market_kept(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Squad rows outside the excluded divisions."""
     return exclude_divisions(raw_market(spark, base_dir))
 
 
 def division_maps(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The current and previous-season club-division maps."""
     current, previous = club_maps(spark, base_dir)
     current_map = market_ops.current_division_map(current, market_kept(spark, base_dir))
     return current_map, market_ops.previous_division_map(previous, current_map)
 
 
 def resolved_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept squad rows with the previous club's division."""
     _, prev_map = division_maps(spark, base_dir)
     return market_ops.resolve_previous_division(market_kept(spark, base_dir), prev_map)
 
@@ -130,10 +138,12 @@ def division_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players, top goals, mean age and total goals of the selection."""
     return summaries.headline_kpis(selected_players(spark, base_dir))
 
 
 def age_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, minimum and maximum of known ages in the selection."""
     return summaries.age_bounds(selected_players(spark, base_dir))
 
 
@@ -184,44 +194,54 @@ def scouting_facets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reportable_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Selected players for whom a report can be requested."""
     return coverage.reportable_players(selected_players(spark, base_dir))
 
 
 def club_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per located club, players observed, reports available and map tier."""
     geo = read_named(spark, base_dir, "club_geo")
     return coverage.club_coverage(selected_players(spark, base_dir), geo)
 
 
 def geo_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated clubs that cannot be placed on the map, and why."""
     geo = read_named(spark, base_dir, "club_geo")
     return coverage.geo_coverage_gaps(curated_players(spark, base_dir), geo)
 
 
 def division_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division, player counts, totals, mean age, under-23 and reportable counts."""
     return summaries.division_summary(curated_players(spark, base_dir))
 
 
 def club_squad_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per club, players, most games, totals and mean share of playing time."""
     return summaries.club_squad_summary(curated_players(spark, base_dir))
 
 
 def validate_players_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Required columns checked; nulls and unreadable values per raw column."""
     return quality.validate_players_input(raw_players(spark, base_dir))
 
 
 def namesake_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names whose lines carry two or more valid external ids."""
     return quality.namesake_collisions(raw_players(spark, base_dir))
 
 
 def repeated_stat_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of lines equal apart from row id and scrape time."""
     return quality.repeated_stat_lines(raw_players(spark, base_dir))
 
 
 def approx_players_per_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division, rows and a sketch estimate of distinct players."""
     return approx.approx_players_per_division(raw_players(spark, base_dir))
 
 
 def approx_minutes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division, approximate median and 90th percentile of minutes."""
     return approx.approx_minutes_quantiles(curated_players(spark, base_dir))
 
 
@@ -233,45 +253,55 @@ def prepare_market(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_division_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current division per club."""
     return division_maps(spark, base_dir)[0]
 
 
 def previous_division_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One previous-season division per club."""
     return division_maps(spark, base_dir)[1]
 
 
 def resolve_previous_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per kept squad row, the previous club's division last season."""
     return resolved_market(spark, base_dir).select("row_id", "prev_club", "prev_division")
 
 
 def transfer_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per kept squad row, the compared levels and the recruitment class."""
     current_map, _ = division_maps(spark, base_dir)
     out = market_ops.classify_transfers(resolved_market(spark, base_dir), current_map, keep_levels=True)
     return out.select("row_id", "current_division", "prev_rank", "current_rank", "transfer_class", "origin_family")
 
 
 def division_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strength rank of every division value in the market and previous map."""
     previous = read_named(spark, base_dir, "club_division_prev")
     return summaries.division_ranks(previous, raw_market(spark, base_dir))
 
 
 def origin_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each previous-division value with its origin family."""
     return summaries.origin_families(resolved_market(spark, base_dir))
 
 
 def market_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classified squad rows passing the default market filters."""
     return cohorts.market_selection(classified_market(spark, base_dir))
 
 
 def market_facets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct values offered by the market filters, ordered."""
     return facets.market_facets(classified_market(spark, base_dir))
 
 
 def transfer_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Selected squad members by previous club, with their position."""
     return transfer_rows(cohorts.market_selection(classified_market(spark, base_dir)))
 
 
 def transfer_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Selected squad members with caps or a top-academy past."""
     return highlight_list(cohorts.market_selection(classified_market(spark, base_dir)))
 
 
@@ -290,61 +320,75 @@ def comparison_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transfer_class_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cohort, the percentage of rows in each recruitment class."""
     return cohorts.transfer_class_share(comparison_cohorts(spark, base_dir))
 
 
 def origin_family_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cohort, the percentage of rows per origin family."""
     return cohorts.origin_family_share(comparison_cohorts(spark, base_dir))
 
 
 def origin_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Origin shares of the default selection beside its context."""
     return cohorts.origin_benchmark(classified_market(spark, base_dir))
 
 
 def order_share_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark categories ordered by their summed share."""
     return cohorts.order_share_categories(origin_benchmark(spark, base_dir))
 
 
 def origin_benchmark_all_clubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every club, its origin shares beside its league peers'."""
     return cohorts.origin_benchmark_all_clubs(classified_market(spark, base_dir))
 
 
 def origin_benchmark_all_divisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every division, its origin shares beside the national ones."""
     return cohorts.origin_benchmark_all_divisions(classified_market(spark, base_dir))
 
 
 def division_transfer_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Squad members each division drew from each origin family."""
     return summaries.division_transfer_flow(classified_market(spark, base_dir))
 
 
 def club_recruitment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per club, rows per recruitment class and highlights."""
     return summaries.club_recruitment_profile(classified_market(spark, base_dir))
 
 
 def feeder_clubs_per_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division, the five previous clubs that supplied most players."""
     return summaries.feeder_clubs_per_division(classified_market(spark, base_dir))
 
 
 def unmapped_previous_clubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Previous clubs that fall through to the not-found label."""
     return quality.unmapped_previous_clubs(resolved_market(spark, base_dir))
 
 
 def club_map_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clubs listed more than once in a club map, with the winning division."""
     return quality.club_map_conflicts(
         read_named(spark, base_dir, "club_division"), read_named(spark, base_dir, "club_division_prev")
     )
 
 
 def promoted_relegated_clubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clubs whose division changed since last season, with the direction."""
     current_map, prev_map = division_maps(spark, base_dir)
     return quality.promoted_relegated_clubs(current_map, prev_map)
 
 
 def market_scouting_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stat lines and squad rows per (player, club)."""
     return quality.market_scouting_reconcile(raw_players(spark, base_dir), raw_market(spark, base_dir))
 
 
 def approx_frequent_previous_clubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Previous clubs holding at least one percent of squad rows."""
     return approx.frequent_previous_clubs(raw_market(spark, base_dir))
 
 
@@ -433,6 +477,7 @@ def stream_club_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _market_stream(spark: SparkSession, base_dir: str, name: str) -> dict[str, DataFrame]:
+    """Run the market stream for ``name`` and return its tables."""
     root = _scoped(spark, base_dir, "streams", name)
     rows = file_stream(spark, base_dir, schema.MARKET, pattern="market.parquet")
     current, previous = club_maps(spark, base_dir)
@@ -452,6 +497,7 @@ def stream_transfer_class_counts(spark: SparkSession, base_dir: str) -> DataFram
 # ---------------------------------------------------------------- network
 
 def _domestic_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted club -> previous-club edges of domestic moves."""
     current_map, prev_map = division_maps(spark, base_dir)
     known = current_map.select("club").unionByName(prev_map.select("club"))
     return graph.domestic_moves(classified_market(spark, base_dir), known)

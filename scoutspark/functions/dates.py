@@ -8,13 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts of the date part: year first or day first, with "-" or "/"
-# used consistently, a four-digit year and one- or two-digit month and day.
-YEAR_FIRST = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$")
-DAY_FIRST = (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-
-
-def _count(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+# used consistently (the back-reference), a four-digit year and one- or
+# two-digit month and day.
+YEAR_FIRST = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
+DAY_FIRST = r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})$"
 
 
 def parse_birth_date(c: Column | str) -> Column:
@@ -22,29 +19,19 @@ def parse_birth_date(c: Column | str) -> Column:
 
     Only the text before the first space counts (a time part is ignored);
     the layouts are ``YEAR_FIRST`` and ``DAY_FIRST``.  Impossible dates such
-    as 30 February, or year 0, give null.  The layouts are checked with separator
-    counts, digit-only parts and part lengths, which are cheaper per row
-    than regular expressions.
+    as 30 February, or year 0, give null.  The expression is kept compact
+    (two patterns rewritten to ``Y-M-D``), since it is generated into every
+    stage that filters on age.
     """
     raw = F.col(c) if isinstance(c, str) else c
     head = F.substring_index(raw, " ", 1)
-    dashes, slashes = _count(head, "-"), _count(head, "/")
-    one_separator = ((dashes == 2) & (slashes == 0)) | ((slashes == 2) & (dashes == 0))
-    unified = F.translate(head, "/", "-")
-    digits = F.translate(unified, "0123456789-", "") == F.lit("")
-    parts = F.split(unified, "-")
-    first, middle, last = (F.get(parts, i) for i in range(3))
-    short = [(F.length(p) >= 1) & (F.length(p) <= 2) for p in (first, middle, last)]
-    shape = one_separator & digits
-    year_first = shape & (F.length(first) == 4) & short[1] & short[2]
-    day_first = shape & short[0] & short[1] & (F.length(last) == 4)
-    y = F.when(year_first, first).when(day_first, last).cast("int")
-    d = F.when(year_first, last).when(day_first, first).cast("int")
-    m = F.when(year_first | day_first, middle).cast("int")
-    zero = F.lit(0)
-    date = F.try_make_timestamp_ntz(y, m, d, zero, zero, zero).cast("date")
+    ymd = (
+        F.when(head.rlike(YEAR_FIRST), F.regexp_replace(head, YEAR_FIRST, "$1-$3-$4"))
+        .when(head.rlike(DAY_FIRST), F.regexp_replace(head, DAY_FIRST, "$4-$3-$1"))
+    )
+    date = F.try_to_date(ymd, "yyyy-M-d")
     # Year 0 does not exist in the calendar the dates are written in.
-    return F.when(y >= 1, date)
+    return F.when(F.year(date) >= 1, date)
 
 
 def age_on(birth: Column, as_of: _dt.date) -> Column:

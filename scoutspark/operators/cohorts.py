@@ -169,22 +169,29 @@ def order_share_categories(benchmark: DataFrame) -> DataFrame:
     return totals.withColumn("ordinal", F.row_number().over(w).cast("int"))
 
 
+def _rows_by(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return counts.groupBy(*keys, "breakdown", "category").agg(F.sum("rows").alias("rows"))
+
+
 def origin_benchmark_all_clubs(market: DataFrame) -> DataFrame:
     """For every club, its shares beside its league peers' shares.
 
-    The league cohort of a club is the union of its divisions' rows, so its
-    counts are sums of per-division counts over the club's (club, division)
-    pairs: no row is paired with another.
+    One partial aggregate per (club, division, breakdown, category) reads the
+    market once; club counts, division counts and each club's divisions all
+    come from that small table (the shuffle behind it is reused).  The league
+    cohort of a club is the union of its divisions' rows, so its counts are
+    sums of per-division counts: no row is paired with another.
     """
-    clubs = market.where(F.col("club").isNotNull())
-    club_counts = breakdown_counts(clubs, ["club"]).withColumn("cohort", F.lit(config.COHORT_CLUBS))
-    division_counts = breakdown_counts(market.where(F.col("division").isNotNull()), ["division"])
-    club_divisions = clubs.where(F.col("division").isNotNull()).select("club", "division").distinct()
-    league_counts = (
-        club_divisions.join(division_counts, on="division")
-        .groupBy("club", "breakdown", "category")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("cohort", F.lit(config.COHORT_LEAGUE))
+    base = breakdown_counts(market, ["club", "division"])
+    club_counts = _rows_by(base.where(F.col("club").isNotNull()), ["club"]).withColumn(
+        "cohort", F.lit(config.COHORT_CLUBS)
+    )
+    division_counts = _rows_by(base.where(F.col("division").isNotNull()), ["division"])
+    club_divisions = (
+        base.where(F.col("club").isNotNull() & F.col("division").isNotNull()).select("club", "division").distinct()
+    )
+    league_counts = _rows_by(club_divisions.join(division_counts, on="division"), ["club"]).withColumn(
+        "cohort", F.lit(config.COHORT_LEAGUE)
     )
     both = club_counts.unionByName(league_counts)
     return _shares(both, ["club", "cohort", "breakdown"]).select("club", "cohort", "breakdown", "category", "pct")
@@ -194,17 +201,20 @@ def origin_benchmark_all_divisions(market: DataFrame) -> DataFrame:
     """For every division, its shares beside the national shares, over every
     (breakdown, category) present nationally (0 where a division lacks it).
 
-    The national categories are few (eight classes, nine families); they are
-    attached to each division as one array from a scalar subquery and
-    exploded, and the division's own counts are joined on the full key.
+    One partial aggregate per (division, breakdown, category) reads the
+    market once.  The national categories are few (eight classes, nine
+    families); they are attached to each division as one array from a scalar
+    subquery and exploded, and the division's own counts are joined on the
+    full key.
     """
-    national = _shares(breakdown_counts(market.withColumn("_all", F.lit(1)), ["_all"]), ["breakdown"], "national_pct")
+    base = breakdown_counts(market, ["division"])
+    national = _shares(_rows_by(base, []), ["breakdown"], "national_pct")
     grid = national.select(F.collect_list(F.struct("breakdown", "category", "national_pct"))).scalar()
-    divisions = market.where(F.col("division").isNotNull()).select("division").distinct()
+    divisions = base.where(F.col("division").isNotNull()).select("division").distinct()
     frame = divisions.select("division", F.explode(grid).alias("_g")).select(
         "division", "_g.breakdown", "_g.category", "_g.national_pct"
     )
-    own = _shares(breakdown_counts(market.where(F.col("division").isNotNull()), ["division"]), ["division", "breakdown"])
+    own = _shares(base.where(F.col("division").isNotNull()), ["division", "breakdown"])
     return (
         frame.join(own.select("division", "breakdown", "category", "pct"), on=["division", "breakdown", "category"], how="left")
         .withColumn("pct", F.coalesce(F.col("pct"), F.lit(0.0)))

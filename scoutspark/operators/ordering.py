@@ -30,10 +30,12 @@ def with_positions(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = [F.col(g) for g in group]
     sort_keys = [*(g.asc_nulls_first() for g in group_cols), *order]
-    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *sort_keys) if partitions else df.repartitionByRange(*sort_keys)
+    ranged = ranged.sortWithinPartitions(*sort_keys)
     ranged = ranged.checkpoint(eager=True)
 
     tagged = ranged.withColumns(

@@ -82,8 +82,12 @@ def settle(pieces: Pieces, across: bool) -> tuple[np.ndarray, np.ndarray, np.nda
     return order, earlier, np.repeat(several, sizes), rank
 
 
-def deal(pieces: Pieces, slots: int, across: bool) -> Iterator[dict]:
-    """Rows that carry a batch's pieces to the slots of their fingerprints."""
+def deal(pieces: Pieces, slots: int, across: bool, once: bool = False) -> Iterator[dict]:
+    """Rows that carry a batch's pieces to the slots of their fingerprints.
+
+    ``once`` tells each block of documents of a settled piece once, however
+    many of the block's documents in this batch hold it.
+    """
     if not len(pieces.key):
         return
     order, earlier, several, rank = settle(pieces, across)
@@ -106,6 +110,9 @@ def deal(pieces: Pieces, slots: int, across: bool) -> Iterator[dict]:
                 "state": None,
             }
     told = np.flatnonzero(known)
+    if once and len(told):
+        where = np.rec.fromarrays([pieces.key[told], pieces.doc[told] % slots])
+        told = told[np.unique(where, return_index=True)[1]]
     if len(told):
         told = told[np.lexsort((pieces.at[told], pieces.doc[told]))]
         yield {

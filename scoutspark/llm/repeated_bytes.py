@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutspark.llm import exchange
-from scoutspark.llm.common import block_count, near_ids, read_table, text_batches, texts, written
+from scoutspark.llm.common import NO_ID, block_count, near_ids, read_table, text_batches, texts, written
 from scoutspark.llm.exchange import COVERED, OPEN, Pieces
+from scoutspark.llm.spans import MARK_SHIFT, SPAN_SCHEMA, block_column, merge_spans, text_mark, with_spans
 from scoutspark.llm.windows import BYTE_CODES, anchored_runs, fingerprints
 
 WIDTH = 100  #: shortest repeated string, in bytes
 ANCHOR = 48  #: bytes of a window that decide with which others it is compared
-MARK_SHIFT = 40  #: positions hold a mark of the document's text above these bits
-SPAN_SCHEMA = "doc_id long, mark long, starts array<long>, ends array<long>"
 
 
 def repeated_spans(documents: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
@@ -52,10 +51,6 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH, anchor: int = ANCHO
     return found.groupBy("block").applyInArrow(lambda table: merge_spans(table, width), SPAN_SCHEMA)
 
 
-def block_column(blocks: int):
-    return F.pmod(F.coalesce("doc_id", F.lit(2**63 - 1)), F.lit(blocks)).cast("int")
-
-
 def deal_runs(batches: Iterable[pa.RecordBatch], slots: int, width: int, anchor: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         _, runs = anchored_runs(BYTE_CODES[batch.text], batch.lengths, width, anchor)
@@ -72,7 +67,7 @@ def open_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for doc, state in zip(batch["doc"], batch["state"], strict=True):
             ids = exchange.unpack(doc.as_py(), np.int64)
             ids = np.unique(ids[exchange.unpack(state.as_py(), np.uint8) == OPEN])
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, mask=ids == 2**63 - 1)})
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, mask=ids == NO_ID)})
 
 
 def deal_windows(documents: pa.Table, states: pa.Table, slots: int, width: int) -> pa.Table:
@@ -107,47 +102,6 @@ def deal_windows(documents: pa.Table, states: pa.Table, slots: int, width: int)
     return pa.Table.from_pylist(rows, schema=exchange.PACKED_TYPE)
 
 
-def merge_spans(table: pa.Table, width: int) -> pa.Table:
-    """Join the covered windows of each document into maximal spans."""
-    doc, at, size = exchange.places(table)
-    covered = exchange.unpack_all(table["state"], np.uint8) == COVERED
-    doc, at, size = doc[covered], at[covered], size[covered]
-    order = np.lexsort((at, doc))
-    doc, at = doc[order], at[order]
-    end = at + size[order] + width
-    mark = at >> MARK_SHIFT
-    new_doc = np.concatenate([[True], (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1])])[: len(doc)]
-    # The mark stands above the offsets, so ends never reach the next document.
-    group = np.cumsum(new_doc)
-    reach = np.maximum.accumulate(end - (mark << MARK_SHIFT) + (group << MARK_SHIFT)) - (group << MARK_SHIFT)
-    start = at - (mark << MARK_SHIFT)
-    new = new_doc | np.concatenate([[True], start[1:] > reach[:-1]])[: len(doc)]
-    begins = np.flatnonzero(new)
-    stops = reach[np.append(begins[1:], len(doc)) - 1] if len(doc) else reach
-    per_doc = np.flatnonzero(new_doc[begins])
-    bounds = pa.array(np.append(per_doc, len(begins)).astype(np.int32))
-    docs = doc[begins][per_doc]
-    return pa.table({
-        "doc_id": pa.array(docs, mask=docs == 2**63 - 1),
-        "mark": mark[begins][per_doc],
-        "starts": pa.ListArray.from_arrays(bounds, pa.array(start[begins])),
-        "ends": pa.ListArray.from_arrays(bounds, pa.array(stops)),
-    })
-
-
-def remaining(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Documents that have spans, with them and ``kept``: the bytes outside."""
-    marked = documents.withColumn("mark", text_mark())
-    spans = spans.withColumnsRenamed({"doc_id": "span_id", "mark": "span_mark"})
-    same = marked["doc_id"].eqNullSafe(spans["span_id"]) & (marked["mark"] == spans["span_mark"])
-    joined = marked.join(spans, same).drop("span_id", "span_mark")
-    return joined.withColumn("kept", F.expr(KEPT))
-
-
-def text_mark():
-    return F.crc32(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")).bitwiseAND(0xFFFFF)
-
-
 #: Bytes between the end of each span and the start of the next one.
 KEPT = """
 unhex(array_join(zip_with(
@@ -162,7 +116,7 @@ def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = written(repeated_spans(documents))
     length = F.expr("aggregate(zip_with(starts, ends, (a, b) -> b - a), 0L, (x, y) -> x + y)")
-    cut = remaining(near_ids(documents, spans), spans).select(
+    cut = with_spans(near_ids(documents, spans), spans).withColumn("kept", F.expr(KEPT)).select(
         F.col("doc_id").alias("cut_id"), F.col("mark").alias("cut_mark"), length.alias("removed"),
         F.size("starts").alias("spans"), F.sha2("kept", 256).alias("rest"),
     ).distinct()

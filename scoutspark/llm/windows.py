@@ -25,6 +25,7 @@ class Runs(NamedTuple):
     last: np.ndarray  #: start of the run's last window
     anchor: np.ndarray  #: fingerprint of the anchor's tokens
     content: np.ndarray  #: fingerprint of all tokens the run covers
+    place: np.ndarray  #: position of the anchor
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -86,7 +87,7 @@ def anchored_runs(tokens: np.ndarray, lengths: np.ndarray, width: int, anchor: i
     names = fingerprints(tokens, width)
     if not len(starts):
         none = np.empty(0, np.int64)
-        return names, Runs(none, none, names[:0], names[:0])
+        return names, Runs(none, none, names[:0], names[:0], none)
     pieces = fingerprints(tokens, anchor)
     packed = (pieces & ~POSITION_MASK) | np.arange(len(pieces), dtype=np.uint64)
     smallest = sliding_minimum(packed, width - anchor + 1)[starts]
@@ -95,7 +96,7 @@ def anchored_runs(tokens: np.ndarray, lengths: np.ndarray, width: int, anchor: i
     first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
     length = (last - first).astype(np.uint64)
     content = mix(names[first] + mix(names[last] + length * np.uint64(BASE)))
-    return names, Runs(first, last, pieces[owner[new]], content)
+    return names, Runs(first, last, pieces[owner[new]], content, owner[new])
 
 
 class Words(NamedTuple):

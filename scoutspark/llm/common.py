@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutspark.session import work_path
@@ -119,3 +119,30 @@ def near_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
         .where(byte.bitwiseAND(F.expr("shiftleft(1, int(place % 8))")) != 0)
         .drop("bucket", "place", "bits")
     )
+
+
+#: Labelled rows, and characters of each, that a classifier learns from.
+SAMPLE_ROWS = 1_500
+SAMPLE_CHARS = 20_000
+
+
+def labelled_sample(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> list[tuple]:
+    """At most ``rows`` pairs of text and ``label`` per label, in a fixed random order.
+
+    The bound covers training alone.  ``labelled`` has few distinct labels.
+    """
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (
+        labelled.where("label is not null and doc_id is not null")
+        .select("doc_id", "label")
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= rows)
+    )
+    texts = labelled.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, chars).alias("text"))
+    found = texts.join(F.broadcast(chosen), "doc_id").select("text", "label", "doc_id").collect()
+    return sorted({(row["text"], row["label"]) for row in found})
+
+
+def held_out() -> Column:
+    """One document in five, chosen by its id, that no classifier learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))

@@ -108,9 +108,17 @@ class Words(NamedTuple):
     counts: np.ndarray  #: number of words per document
 
 
-def split_words(text: np.ndarray, lengths: np.ndarray) -> Words:
-    """Split UTF-8 bytes into the words between blanks, tabs and line ends."""
-    blank = (text == 32) | ((text >= 9) & (text <= 13))
+#: Bytes that stand between words: blank, tab and line ends.
+BLANKS = np.isin(np.arange(256), [32, *range(9, 14)])
+#: All ASCII bytes but letters, for words that consist of letters alone.
+NO_LETTERS = (np.arange(256) < 128) & ~np.isin(np.arange(256) | 32, np.arange(97, 123))
+#: Each byte in lower case (A-Z only).
+LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
+
+
+def split_words(text: np.ndarray, lengths: np.ndarray, between: np.ndarray = BLANKS) -> Words:
+    """Split UTF-8 bytes into the words that stand between some bytes."""
+    blank = between[text]
     edge = np.zeros(len(text) + 1, bool)
     edge[np.cumsum(lengths)] = True
     edge[0] = True

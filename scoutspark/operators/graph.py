@@ -34,46 +34,51 @@ def domestic_moves(market: DataFrame, known_clubs: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node touched by an edge with the smallest name in its
-    component, and give the component's size.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the undirected edges ``src, dst``,
+    where ``component`` is the smallest node it is connected with.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Rounds stop when no label changes.
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its smallest one, then its smaller neighbours and itself.
+    Edges turn into one star per component; even for a long chain the rounds
+    grow with the logarithm of its length.  Only minima are grouped per node,
+    so a node with very many edges is no burden for one task.
     """
     checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.select(F.col("node").alias("a"), F.col("label").alias("offer")), on="a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("offer").alias("offer"))
-        )
-        stepped = labels.join(offered, on="node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.select(F.col("node").alias("_via"), F.col("label").alias("_far")), F.col("s.label") == F.col("_via"), "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("_far"), F.col("label"))).alias("label"))
-        ).checkpoint(eager=True)
-        settled = (
-            jumped.join(labels.withColumnRenamed("label", "_before"), on="node")
-            .where(F.col("label") != F.col("_before"))
-            .isEmpty()
-        )
-        labels = jumped
-        if settled:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, on="label").select(
-        F.col("node").alias("club"), F.col("label").alias("component"), "size"
+    ordered = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
     )
+    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
+    links = ordered.distinct().checkpoint(eager=True)
+    state = _edge_state(links)
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        raised = both.where(F.col("b") > F.col("a")).join(lowest, on="a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        raised = raised.distinct()
+        lowest = raised.groupBy("a").agg(F.min("b").alias("low"))
+        lowered = raised.join(lowest, on="a").where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = lowered.unionByName(lowest.withColumnRenamed("low", "b")).distinct().checkpoint(eager=True)
+        before, state = state, _edge_state(links)
+        if state == before:
+            break
+    members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = links.select(F.col("b").alias("node")).distinct()
+    alone = loops.join(members, on="node", how="left_anti")
+    return members.unionByName(roots.unionByName(alone).distinct().withColumn("component", F.col("node")))
+
+
+def _edge_state(links: DataFrame) -> tuple:
+    """A summary of the distinct edges that changes when any of them does."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every club touched by an edge with the smallest name in its
+    component, and give the component's size."""
+    labels = component_labels(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, on="component").select(F.col("node").alias("club"), "component", "size")
 
 
 def feeder_rank(
@@ -138,4 +143,6 @@ def feeder_rank(
         scores = scores.drop("_prev")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"feeder rank still changes by {change} after {max_rounds} rounds; raise the tolerance")
     return scores.select(F.col("node").alias("club"), "score")

@@ -60,7 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # folder the user named.
             root = posixpath.dirname(named.rstrip("/"))
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for "
                 "checkpoints, streaming progress and curated tables"

@@ -91,7 +91,7 @@ NO_ID = 2**63 - 1
 
 
 def document_order(ids: pa.Array) -> np.ndarray:
-    return ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)
+    return ids.cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
 
 #: Bits of the fixed-size sketch that ``near_ids`` broadcasts (one megabyte).

@@ -110,6 +110,31 @@ unhex(array_join(zip_with(
 """
 
 
+#: The same as text.  A character that lost some of its bytes goes altogether.
+KEPT_TEXT = """
+array_join(zip_with(
+  array_insert(ends, 1, 0L), array_append(starts, bigint(octet_length(text))),
+  (a, b) -> replace(make_valid_utf8(cast(substring(cast(text AS binary), int(a) + 1, int(b - a)) AS string)),
+                    '\ufffd', '')), '')
+"""
+
+
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """The documents with repeated passages cut out of ``text``.
+
+    Documents that consist of repeats alone are left out.
+    """
+    spans = written(repeated_spans(documents))
+    spans = spans.withColumnsRenamed({name: f"repeat_{name}" for name in spans.columns})
+    marked = documents.withColumn("repeat_text_mark", text_mark())
+    same = marked["doc_id"].eqNullSafe(spans["repeat_doc_id"]) & (marked["repeat_text_mark"] == spans["repeat_mark"])
+    kept = F.expr(KEPT_TEXT.replace("ends", "repeat_ends").replace("starts", "repeat_starts"))
+    cut = marked.join(spans, same, "left").withColumn(
+        "text", F.when(F.col("repeat_starts").isNull(), F.col("text")).otherwise(kept)
+    )
+    return cut.where("repeat_starts is null or btrim(text) != ''").select(*documents.columns)
+
+
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its bytes, those removed as repeats, and a digest of the rest."""
     documents = read_table(spark, folder, "documents")

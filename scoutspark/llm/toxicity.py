@@ -224,6 +224,17 @@ def toxic_spans(documents: DataFrame, model: Model) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(add, schema)
 
 
+def without_toxic(documents: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, that score below ``limit``."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.Table.from_batches(tag([batch.select(["doc_id", "text"])], model), TAGGED)
+            yield batch.filter(pa.array(found["score"].to_numpy() < limit))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def learned_model(documents: DataFrame, labels: DataFrame) -> Model:
     """A model of ``labels.toxic``, from documents that aren't held out."""
     labels = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")).distinct()

@@ -124,6 +124,23 @@ class MarketFilters:
     international: tuple[str, ...] = ()
 
 
+# Named selections.
+YOUNG_ATTACKERS = ScoutingFilters(
+    categories=("Liga Nacional", "1ª Divisão Distrital", OTHER_CATEGORY),
+    divisions=(
+        "CP_SerieA", "CP_SerieB", "CP_SerieC", "CP_SerieD", "Aveiro", "Braga", "Lisboa", "Porto", "Viseu",
+        "Taca_Regional", "II_Porto_Serie1",
+    ),
+    positions=("Médio", "Avançado"),
+    age_range=(17, 23),
+    min_games=10,
+)
+UPPER_DIVISIONS = MarketFilters(
+    divisions=LEAGUE_CATEGORIES["Liga Nacional"] + LEAGUE_CATEGORIES["1ª Divisão Distrital"],
+    origin_families=("Campeonato Portugal", "Distritais", "Estrangeiro", "Formação"),
+)
+
+
 @dataclass(frozen=True)
 class LinkPrefixes:
     profile: str = PROFILE_URL_PREFIX

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from scoutspark.operators import (
 )
 from scoutspark.operators.cleaning import coerce_stats, minutes_per_goal, resolve_age, add_links, club_max_games, team_time_share
 from scoutspark.operators.dedup import dedupe_players as dedupe_names
-from scoutspark.operators.filters import exclude_divisions
+from scoutspark.operators.filters import exclude_divisions, filter_international
 from scoutspark.operators.market_lists import transfer_highlights as highlight_list, transfer_list as transfer_rows
 from scoutspark.plans import curated, scouting
 from scoutspark.plans import market as market_plan
@@ -98,8 +99,8 @@ def resolved_market(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scouting
 
 def prepare_players(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated one-row-per-name players table."""
-    return curated_players(spark, base_dir)
+    """Curated one-row-per-name players table, published and read back."""
+    return export_sink(curated_players(spark, base_dir), _scoped(spark, base_dir, "tables", "prepared_players"))
 
 
 def scouting_selection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,6 +108,18 @@ def scouting_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return selected_players(spark, base_dir)
 
 
+def scouting_selection_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Young midfielders and forwards of the busiest clubs, with every scouting
+    filter active: labels that scored, categories, divisions, clubs, positions,
+    ages 17 to 23 and at least ten games."""
+    players = prepare_players(spark, base_dir)
+    scorers = scouting.with_selection_keys(players).where("goals >= 1").select("player_label").distinct()
+    chosen = scouting.scouting_selection(players, config.YOUNG_ATTACKERS)
+    clubs = cohorts.busiest_clubs(players, 20)
+    kept = chosen.join(scorers, "player_label", "left_semi").join(clubs, "club", "left_semi")
+    return kept.select(*chosen.columns)
+
+
 def player_rate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per raw line: cleaned stats, minutes per goal and team time share."""
     cleaned = coerce_stats(raw_players(spark, base_dir).select("row_id", "club", "games", "mins", "goals"))
@@ -248,8 +261,8 @@ def approx_minutes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- market
 
 def prepare_market(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every squad member classified."""
-    return classified_market(spark, base_dir)
+    """Every squad member classified, published and read back."""
+    return export_sink(classified_market(spark, base_dir), _scoped(spark, base_dir, "tables", "prepared_market"))
 
 
 def current_division_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,6 +303,20 @@ def market_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.market_selection(classified_market(spark, base_dir))
 
 
+def market_selection_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Squad members of the busiest clubs in the upper divisions with a
+    top-academy past, once per choice of international history."""
+    market = prepare_market(spark, base_dir)
+    clubs = tuple(row["club"] for row in cohorts.busiest_clubs(market, 20).collect())
+    filters = replace(config.UPPER_DIVISIONS, clubs=clubs)
+    academy = cohorts.market_selection(market, filters).where(F.col("top_academy") != config.NOT_ANSWERED)
+    chosen = None
+    for choice in (("Sim",), ("Não",), ("Sim", "Não")):
+        rows = filter_international(academy, choice).select(F.lit("+".join(choice)).alias("choice"), *academy.columns)
+        chosen = rows if chosen is None else chosen.unionByName(rows)
+    return chosen
+
+
 def market_facets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct values offered by the market filters, ordered."""
     return facets.market_facets(classified_market(spark, base_dir))
@@ -334,6 +361,13 @@ def origin_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.origin_benchmark(classified_market(spark, base_dir))
 
 
+def origin_benchmark_for_clubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Origin shares of the three busiest clubs together, beside their leagues."""
+    market = prepare_market(spark, base_dir)
+    clubs = tuple(row["club"] for row in cohorts.busiest_clubs(market, 3).collect())
+    return cohorts.origin_benchmark(market, config.MarketFilters(clubs=clubs))
+
+
 def order_share_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark categories ordered by their summed share."""
     return cohorts.order_share_categories(origin_benchmark(spark, base_dir))
@@ -464,14 +498,14 @@ def upsert_players_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_players_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated players kept current from a stream of the players files."""
     root = _scoped(spark, base_dir, "streams", "players_refresh")
-    lines = file_stream(spark, base_dir, schema.RAW_PLAYERS, pattern="players.parquet")
+    lines = file_stream(spark, table_path(base_dir, "players"), schema.RAW_PLAYERS, pattern="*")
     return stream_players.refresh_players(spark, lines, root)
 
 
 def stream_club_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Club coverage kept current from a stream of the players files."""
     root = _scoped(spark, base_dir, "streams", "club_coverage")
-    lines = file_stream(spark, base_dir, schema.RAW_PLAYERS, pattern="players.parquet")
+    lines = file_stream(spark, table_path(base_dir, "players"), schema.RAW_PLAYERS, pattern="*")
     geo = read_named(spark, base_dir, "club_geo")
     return stream_players.refresh_club_coverage(spark, lines, geo, root)
 
@@ -479,7 +513,7 @@ def stream_club_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def _market_stream(spark: SparkSession, base_dir: str, name: str) -> dict[str, DataFrame]:
     """Run the market stream for ``name`` and return its tables."""
     root = _scoped(spark, base_dir, "streams", name)
-    rows = file_stream(spark, base_dir, schema.MARKET, pattern="market.parquet")
+    rows = file_stream(spark, table_path(base_dir, "market"), schema.MARKET, pattern="*")
     current, previous = club_maps(spark, base_dir)
     return stream_market.refresh_market(spark, rows, current, previous, root)
 

@@ -35,6 +35,7 @@ CLUB_MAX = StructType([StructField("club", StringType()), StructField("club_max_
 STORED_COLUMNS = tuple(c for c in schema.CURATED_COLUMNS if c != "team_time_pct")
 STORED = StructType([schema.CURATED_PLAYERS[c] for c in STORED_COLUMNS])
 PLAYERS_PART, ROWS_PART, CLUB_MAX_PART, MANIFEST_PART = "players", "rows", "club_max", "manifest"
+LAYOUT_PART = "layout"
 
 # Name buckets of the stored rows; a merge rewrites the buckets its names
 # fall in.  Choose it so a bucket stays a modest file at the table's size.
@@ -51,6 +52,11 @@ def _stored_rows(lines: DataFrame, settings: config.CurationSettings, buckets: i
     return winners.withColumn("bucket", name_bucket(F.col(settings.dedup_key), buckets))
 
 
+def _layout(spark: SparkSession, buckets: int) -> DataFrame:
+    """The bucket count, stored with the table it was built with."""
+    return spark.range(1).select(F.lit(buckets).cast("int").alias("buckets"))
+
+
 def read_state(spark: SparkSession, root: str, buckets: list[int] | None = None) -> dict[str, DataFrame] | None:
     """The current state: stored rows (all, or only some buckets), club
     maxima, manifest, and the curated players (stored rows with the share
@@ -62,7 +68,8 @@ def read_state(spark: SparkSession, root: str, buckets: list[int] | None = None)
     rows = read_bucketed(spark, manifest, ROWS_PART, STORED, buckets)
     club_max = spark.read.schema(CLUB_MAX).parquet(posixpath.join(path, CLUB_MAX_PART))
     players = cleaning.team_time_share(rows, club_max).select(*schema.CURATED_COLUMNS)
-    return {ROWS_PART: rows, CLUB_MAX_PART: club_max, MANIFEST_PART: manifest, PLAYERS_PART: players}
+    layout = spark.read.schema("buckets INT").parquet(posixpath.join(path, LAYOUT_PART))
+    return {LAYOUT_PART: layout, ROWS_PART: rows, CLUB_MAX_PART: club_max, MANIFEST_PART: manifest, PLAYERS_PART: players}
 
 
 def refresh_snapshot(
@@ -76,7 +83,7 @@ def refresh_snapshot(
     lines = ordering_ready(raw)
     rows = _stored_rows(lines, settings, buckets)
     club_max = cleaning.club_max_games(lines.select("club", "games"))
-    publish_buckets(spark, root, {ROWS_PART: rows}, {CLUB_MAX_PART: club_max})
+    publish_buckets(spark, root, {ROWS_PART: rows}, {CLUB_MAX_PART: club_max, LAYOUT_PART: _layout(spark, buckets)})
     return read_state(spark, root)[PLAYERS_PART]
 
 
@@ -97,11 +104,16 @@ def upsert_batch(
     follows on the next read.
     """
     state = read_state(spark, root)
+    if state is not None:
+        # Names must fall in the buckets that the table was built with.
+        buckets = state[LAYOUT_PART].first()["buckets"]
     lines = ordering_ready(batch_raw)
     batch_rows = _stored_rows(lines, settings, buckets)
     batch_max = cleaning.club_max_games(lines.select("club", "games"))
     if state is None:
-        publish_buckets(spark, root, {ROWS_PART: batch_rows}, {CLUB_MAX_PART: batch_max})
+        publish_buckets(
+            spark, root, {ROWS_PART: batch_rows}, {CLUB_MAX_PART: batch_max, LAYOUT_PART: _layout(spark, buckets)}
+        )
         return read_state(spark, root)[PLAYERS_PART]
     # At most ``buckets`` values, so the list is bounded.
     touched = [r["bucket"] for r in batch_rows.select("bucket").distinct().collect()]
@@ -116,5 +128,6 @@ def upsert_batch(
     club_max = (
         state[CLUB_MAX_PART].unionByName(batch_max).groupBy("club").agg(F.max("club_max_games").alias("club_max_games"))
     )
-    publish_buckets(spark, root, {ROWS_PART: merged}, {CLUB_MAX_PART: club_max}, state[MANIFEST_PART])
+    whole = {CLUB_MAX_PART: club_max, LAYOUT_PART: _layout(spark, buckets)}
+    publish_buckets(spark, root, {ROWS_PART: merged}, whole, state[MANIFEST_PART])
     return read_state(spark, root)[PLAYERS_PART]

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
+import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scoutspark import schema as schemas
 from scoutspark.sources.versioned import CSV_OPTIONS
 
+logger = logging.getLogger(__name__)
+
+# Error conditions and messages that say a file or path can't be read as data.
+UNREADABLE = (
+    "FAILED_READ_FILE|PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE|FileNotFoundException"
+    "|is not a Parquet file|Could not read footer"
+)
+
 # Declared schema of each input table, by table name.
 TABLE_SCHEMAS: dict[str, StructType] = {
     "players": schemas.RAW_PLAYERS,
@@ -47,9 +58,21 @@ def read_table(
     return reader.load(path)
 
 
+# Columns that an input may supply beyond its declared ones.
+EXTRA_COLUMNS = {"market": StructType([StructField("prev_division", StringType())])}
+
+
 def read_named(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one of the known input tables from ``base_dir`` by its name."""
-    return read_table(spark, table_path(base_dir, name), TABLE_SCHEMAS[name])
+    """Read one of the known input tables from ``base_dir`` by its name.
+
+    The table has the declared columns that its files hold, with their
+    declared types, and extra columns that the rules know.  A column that the
+    files lack is absent, so that a rule can tell it from one full of nulls.
+    """
+    path = table_path(base_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    known = [*TABLE_SCHEMAS[name], *EXTRA_COLUMNS.get(name, [])]
+    return read_table(spark, path, StructType([field for field in known if field.name in present]))
 
 
 def _usable(df: DataFrame) -> bool:
@@ -59,8 +82,20 @@ def _usable(df: DataFrame) -> bool:
     """
     try:
         return not df.isEmpty()
-    except Exception:  # unreadable files surface only when data is read
-        return False
+    except (PySparkException, Py4JJavaError) as error:
+        return _unreadable(error)
+
+
+def _unreadable(error: Exception) -> bool:
+    """False for a missing path or an unreadable file, which is logged.
+
+    Any other failure, such as a lost executor, says nothing about the
+    source, so it is raised again instead of switching to other data.
+    """
+    if not isinstance(error, AnalysisException) and not re.search(UNREADABLE, str(error)):
+        raise error
+    logger.warning("skipping a source that can't be read: %s", str(error).splitlines()[0])
+    return False
 
 
 def load_first_available(
@@ -93,8 +128,7 @@ def read_optional(spark: SparkSession, base_dir: str, name: str) -> DataFrame |
     """
     try:
         df = read_named(spark, base_dir, name)
-        if not df.take(1):
-            return None
-    except Exception:  # missing path or unreadable file
+        return df if df.take(1) else None
+    except (PySparkException, Py4JJavaError) as error:
+        _unreadable(error)
         return None
-    return df

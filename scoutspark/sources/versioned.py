@@ -157,7 +157,8 @@ def publish_buckets(
     written_parts = []
     for name, df in bucketed.items():
         part_path = posixpath.join(path, name)
-        df.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(part_path)
+        # Large buckets are split, so several tasks can write one bucket.
+        df.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(part_path)
         present = (
             spark.read.schema(StructType([StructField("bucket", IntegerType())]))
             .option("basePath", part_path)

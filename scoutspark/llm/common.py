@@ -122,8 +122,8 @@ def near_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 #: Labelled rows, and characters of each, that a classifier learns from.
-SAMPLE_ROWS = 1_500
-SAMPLE_CHARS = 20_000
+SAMPLE_ROWS = 1_000
+SAMPLE_CHARS = 10_000
 
 
 def labelled_sample(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> list[tuple]:

@@ -112,6 +112,10 @@ def predict(batches: Iterable[pa.RecordBatch], languages, separators) -> Iterato
     families = sorted({family_of(language) for language in languages})
     names = np.array([*languages, UNDETERMINED], object)
     for batch in text_batches(batches):
+        if not languages:
+            nothing = {"lang_pred": [UNDETERMINED] * len(batch.ids), "score": [0.0] * len(batch.ids)}
+            yield pa.RecordBatch.from_pydict(nothing)
+            continue
         groups = letter_groups(batch)
         starts = np.minimum(np.cumsum(batch.lengths) - batch.lengths, max(len(groups) - 1, 0))
         values = np.zeros((len(separators), len(batch.ids)))

@@ -22,8 +22,14 @@ from scoutspark.functions import (
 
 
 def conform_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Rename header variants (``alias -> name``) when the proper name is absent."""
-    renames = {alias: name for alias, name in aliases.items() if alias in df.columns and name not in df.columns}
+    """Rename header variants (``alias -> name``) when the proper name is absent.
+
+    Where several variants of one name are present, the first listed is renamed.
+    """
+    renames: dict[str, str] = {}
+    for alias, name in aliases.items():
+        if alias in df.columns and name not in df.columns and name not in renames.values():
+            renames[alias] = name
     return df.withColumnsRenamed(renames) if renames else df
 
 

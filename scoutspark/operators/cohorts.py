@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoutspark import config
 from scoutspark.operators.filters import filter_in, filter_international
+from scoutspark.session import checkpoint_root
 
 BREAKDOWN_CLASS = "transfer_class"
 BREAKDOWN_FAMILY = "origin_family"
@@ -177,12 +178,13 @@ def origin_benchmark_all_clubs(market: DataFrame) -> DataFrame:
     """For every club, its shares beside its league peers' shares.
 
     One partial aggregate per (club, division, breakdown, category) reads the
-    market once; club counts, division counts and each club's divisions all
-    come from that small table (the shuffle behind it is reused).  The league
+    market once and is checkpointed; club counts, division counts and each
+    club's divisions all come from that small table.  The league
     cohort of a club is the union of its divisions' rows, so its counts are
     sums of per-division counts: no row is paired with another.
     """
-    base = breakdown_counts(market, ["club", "division"])
+    checkpoint_root(market.sparkSession)
+    base = breakdown_counts(market, ["club", "division"]).checkpoint(eager=True)
     club_counts = _rows_by(base.where(F.col("club").isNotNull()), ["club"]).withColumn(
         "cohort", F.lit(config.COHORT_CLUBS)
     )
@@ -202,12 +204,13 @@ def origin_benchmark_all_divisions(market: DataFrame) -> DataFrame:
     (breakdown, category) present nationally (0 where a division lacks it).
 
     One partial aggregate per (division, breakdown, category) reads the
-    market once.  The national categories are few (eight classes, nine
+    market once and is checkpointed.  The national categories are few (eight classes, nine
     families); they are attached to each division as one array from a scalar
     subquery and exploded, and the division's own counts are joined on the
     full key.
     """
-    base = breakdown_counts(market, ["division"])
+    checkpoint_root(market.sparkSession)
+    base = breakdown_counts(market, ["division"]).checkpoint(eager=True)
     national = _shares(_rows_by(base, []), ["breakdown"], "national_pct")
     grid = national.select(F.collect_list(F.struct("breakdown", "category", "national_pct"))).scalar()
     divisions = base.where(F.col("division").isNotNull()).select("division").distinct()

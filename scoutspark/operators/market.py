@@ -106,14 +106,12 @@ def current_division_map(club_division: DataFrame, market_kept: DataFrame) -> Da
 
 def previous_division_map(club_division_prev: DataFrame | None, current_map: DataFrame) -> DataFrame:
     """One previous-season division per non-null club: the last row of the
-    previous-season map.  Only when that map is missing (None) or empty does
-    the current map stand in; clubs absent from a non-empty map are not
-    filled from the current one."""
+    previous-season map.  Only where there is no such map (None, also to be
+    passed for one without rows) does the current map stand in; clubs absent
+    from the previous map are not filled from the current one."""
     if club_division_prev is None:
         return current_map
-    has_map = club_division_prev.select(F.count(F.lit(1)) > F.lit(0)).scalar()
-    from_prev = _winners(club_division_prev, F.col("row_id"))
-    return from_prev.unionByName(current_map.where(~has_map))
+    return _winners(club_division_prev, F.col("row_id"))
 
 
 def resolve_previous_division(market_kept: DataFrame, prev_map: DataFrame) -> DataFrame:

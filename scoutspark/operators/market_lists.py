@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoutspark.operators.filters import filter_pedigree
-from scoutspark.operators.ordering import with_positions
+from scoutspark.operators.ordering import ranked_report
 
 TRANSFER_LIST_COLUMNS = (
     "position", "row_id", "player", "club", "division", "prev_club", "prev_division",
@@ -21,7 +21,7 @@ HIGHLIGHT_COLUMNS = (
 def transfer_list(selection: DataFrame) -> DataFrame:
     """Every selected squad member (stayers included) by previous club."""
     order = (F.col("prev_club").asc_nulls_last(), F.col("row_id").asc())
-    return with_positions(selection, order).select(*TRANSFER_LIST_COLUMNS)
+    return ranked_report(selection, order, TRANSFER_LIST_COLUMNS)
 
 
 def transfer_highlights(selection: DataFrame) -> DataFrame:
@@ -30,4 +30,4 @@ def transfer_highlights(selection: DataFrame) -> DataFrame:
     kept = filter_pedigree(selection)
     order = (F.col("club").asc_nulls_last(), F.col("player").asc_nulls_last(), F.col("row_id").asc())
     cols = [c for c in HIGHLIGHT_COLUMNS if c == "position" or c in kept.columns]
-    return with_positions(kept, order).select(*cols)
+    return ranked_report(kept, order, cols)

@@ -49,6 +49,8 @@ def with_positions(
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
         *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], "_first", "_offset"
     )
+    # Partitions and groups are few beside the rows; adaptive execution
+    # broadcasts the grouped offsets where their measured size allows.
     if not group:
         offsets = F.broadcast(offsets)
     condition = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
@@ -57,6 +59,15 @@ def with_positions(
     return joined.select(position.cast("long").alias(name), *df.columns)
 
 
+def ranked_report(df: DataFrame, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """The report ``columns`` of ``df``, among them the gap-free ``position``.
+
+    Other columns are dropped first, so the sort carries none of them; hence
+    ``order`` may only name report columns.
+    """
+    return with_positions(df.select(*[c for c in columns if c != "position"]), order).select(*columns)
+
+
 def top_n_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank_name: str = "rank"
 ) -> DataFrame:

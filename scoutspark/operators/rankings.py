@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoutspark import config
 from scoutspark.operators import filters
-from scoutspark.operators.ordering import paginate, top_n_per_group, with_positions
+from scoutspark.operators.ordering import paginate, ranked_report, top_n_per_group
 
 TOP_SCORERS_COLUMNS = (
     "position", "row_id", "player", "club", "division", "age", "field_position", "games",
@@ -54,20 +54,20 @@ def goals_leader_order():
 
 def top_scorers(selection: DataFrame) -> DataFrame:
     """Every selected player by goals, highest first, with a gap-free position."""
-    return with_positions(selection, goals_order()).select(*TOP_SCORERS_COLUMNS)
+    return ranked_report(selection, goals_order(), TOP_SCORERS_COLUMNS)
 
 
 def scoring_efficiency(selection: DataFrame, min_goals: float = 2.0) -> DataFrame:
     """Players with at least ``min_goals`` goals by rounded minutes per goal."""
     scorers = filters.filter_min(selection, "goals", min_goals)
     order = (F.col("mins_per_goal").asc(), F.col("row_id").asc())
-    return with_positions(scorers, order).select(*SCORING_EFFICIENCY_COLUMNS)
+    return ranked_report(scorers, order, SCORING_EFFICIENCY_COLUMNS)
 
 
 def squad_listing(selection: DataFrame) -> DataFrame:
     """Every selected player with the full stat line, most games first."""
     order = (F.col("games").desc(), F.col("mins").desc(), F.col("row_id").asc())
-    return with_positions(selection, order).select(*SQUAD_LISTING_COLUMNS)
+    return ranked_report(selection, order, SQUAD_LISTING_COLUMNS)
 
 
 def young_top_minutes(selection: DataFrame, n: int = config.DEFAULT_TOP_N, age_limit: int = config.YOUTH_AGE_LIMIT) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from scoutspark import config
 from scoutspark.functions import division_rank, league_category, origin_family
 from scoutspark.operators.coverage import reportable_test
-from scoutspark.operators.filters import filter_pedigree
 from scoutspark.operators.ordering import top_n_per_group
 
 
@@ -143,11 +142,6 @@ def feeder_clubs_per_division(market: DataFrame, n: int = 5) -> DataFrame:
     return top_n_per_group(counts, ["division"], order, n).select("division", "rank", "prev_club", "players")
 
 
-def transfer_highlights_rows(selection: DataFrame) -> DataFrame:
-    """Rows with an international cap or top-academy past."""
-    return filter_pedigree(selection)
-
-
 def club_age_profile(players: DataFrame, age_limit: int = config.YOUTH_AGE_LIMIT) -> DataFrame:
     """Per club: curated players, how many have a known age, the mean known
     age, and how many (and what share of the known ages) are under age."""

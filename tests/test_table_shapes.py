@@ -88,3 +88,21 @@ def test_benchmark_of_chosen_clubs_sums_to_hundred(spark):
     found = jobs.origin_benchmark_for_clubs(spark, SMALL).toPandas()
     assert set(found.cohort) == {config.COHORT_LEAGUE, "Clube(s) Selecionado(s)"}
     assert (found.groupby(["cohort", "breakdown"]).pct.sum() - 100).abs().max() < 1e-9
+
+
+def test_the_first_header_variant_of_a_name_is_renamed(spark):
+    from scoutspark.operators.cleaning import conform_columns
+
+    aliases = {"Player": "player", "Name": "player", "Team": "club"}
+    both = spark.createDataFrame([("A", "B", "X")], "Name STRING, Player STRING, Team STRING")
+    assert conform_columns(both, aliases).columns == ["Name", "player", "club"]
+    proper = spark.createDataFrame([("A", "B")], "player STRING, Name STRING")
+    assert conform_columns(proper, aliases).columns == ["player", "Name"]
+
+
+def test_every_group_benchmarks_read_the_market_once(spark, sample_dir):
+    from scoutspark import jobs
+
+    for job in (jobs.origin_benchmark_all_clubs, jobs.origin_benchmark_all_divisions):
+        plan = job(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan" not in plan, "the aggregate is checkpointed, so no table is read again"

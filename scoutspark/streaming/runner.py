@@ -19,13 +19,15 @@ def file_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``folder`` (and, if ``recursive``, of its
     sub-folders) whose names match ``pattern``, with a declared schema;
-    files added later are picked up by later runs."""
+    files added later are picked up by later runs.  ``folder`` may also be a
+    single file."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a plain path for a folder, but a path pattern for either.
+    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
 def run_available(

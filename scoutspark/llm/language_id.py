@@ -20,6 +20,7 @@ from scoutspark.llm.common import TextBatch, held_out, labelled_sample, read_tab
 from scoutspark.llm.windows import LOWER, NO_LETTERS
 
 FEATURE_BITS = 15
+BIAS_FEATURE = 0.1  #: value of the constant feature whose weight is the bias
 UNDETERMINED = "und"
 #: Families of ISO 639-1 codes; a language that isn't listed is its own family.
 FAMILIES = {
@@ -51,12 +52,17 @@ def letter_groups(batch: TextBatch) -> np.ndarray:
     return (code * np.uint32(2654435761)) >> np.uint32(32 - FEATURE_BITS)
 
 
-def separate(features: np.ndarray, labels: np.ndarray, yes: str, no: str, rounds: int = 30) -> Separator:
-    """Fit a linear support vector machine by dual coordinate ascent."""
+def separate(
+    features: np.ndarray, products: np.ndarray, labels: np.ndarray, yes: str, no: str, rounds: int = 30
+) -> Separator:
+    """Fit a linear support vector machine by dual coordinate ascent.
+
+    ``products`` holds the inner products of all rows, so that no pair of
+    classes needs a copy of their features.  The bias is a constant feature.
+    """
     rows = np.flatnonzero((labels == yes) | (labels == no))
-    x = np.column_stack([features[rows], np.full(len(rows), 0.1, np.float32)])
     sign = np.where(labels[rows] == yes, 1.0, -1.0)
-    products = (x @ x.T).astype(float)
+    products = products[np.ix_(rows, rows)] + BIAS_FEATURE**2
     # Both classes weigh the same, however many rows each has.
     limit = 100.0 * len(rows) / (2 * np.where(sign > 0, (sign > 0).sum(), (sign < 0).sum()))
     share, value = np.zeros(len(rows)), np.zeros(len(rows))
@@ -67,8 +73,9 @@ def separate(features: np.ndarray, labels: np.ndarray, yes: str, no: str, rounds
             if new != share[i]:
                 value += (new - share[i]) * sign[i] * products[i]
                 share[i] = new
-    weights = (share * sign) @ x
-    return Separator(yes, no, weights[:-1].astype(np.float32), float(weights[-1] * 0.1))
+    parts = np.zeros(len(labels), np.float32)
+    parts[rows] = share * sign
+    return Separator(yes, no, parts @ features, float((share * sign).sum() * BIAS_FEATURE**2))
 
 
 def learn(sample: list[tuple[str, str]]) -> tuple[list[str], list[Separator]]:
@@ -82,12 +89,13 @@ def learn(sample: list[tuple[str, str]]) -> tuple[list[str], list[Separator]]:
             features[row] = np.bincount(groups[start : start + length], minlength=1 << FEATURE_BITS) / max(length, 1)
             start += length
     features *= 10  # shares are small; this keeps the bias in proportion
+    products = (features @ features.T).astype(float)
     labels = np.array([label for _, label in sample], object)
     families = np.array([family_of(label) for label in labels], object)
-    separators = [separate(features, families, a, b) for a, b in combinations(sorted(set(families)), 2)]
+    separators = [separate(features, products, families, a, b) for a, b in combinations(sorted(set(families)), 2)]
     for a, b in combinations(languages, 2):
         if family_of(a) == family_of(b):
-            separators.append(separate(features, labels, a, b))
+            separators.append(separate(features, products, labels, a, b))
     return languages, separators
 
 

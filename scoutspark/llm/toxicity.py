@@ -23,6 +23,7 @@ PREFIXES = (4, 5, 6, 7)  #: word beginnings that count as features, in bytes
 SURE = 18  #: test value above which a word's link with toxic documents isn't chance
 SLOPE = 3.0  #: how fast a document's score rises around the cut
 SPAN_CHANCE = 0.5  #: words with this marginal probability form toxic spans
+BLOCK_WORDS = 100_000  #: words whose marginals training computes at once
 
 
 class Model(NamedTuple):
@@ -100,6 +101,25 @@ def marginals(score: np.ndarray, counts: np.ndarray, chain: np.ndarray) -> tuple
     return both[:, 1] / both.sum(1), pairs
 
 
+def expected_tags(
+    found: Tokens, emission: np.ndarray, bias: float, chain: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``marginals`` of many documents, some at a time, with the pairs summed up."""
+    ends = np.cumsum(found.counts)
+    cuts = np.flatnonzero(np.diff(ends // BLOCK_WORDS)) + 1
+    chance, seen = np.empty(len(found.features)), np.zeros((2, 2))
+    start = 0
+    for counts in np.split(found.counts, cuts):
+        stop = start + int(counts.sum())
+        if stop > start:
+            score = emission[found.features[start:stop]].sum(1) + bias
+            chance[start:stop], pairs = marginals(score, counts, chain)
+            pairs[(np.cumsum(counts) - counts)[counts > 0]] = 0  # first words follow none
+            seen += pairs.sum(0)
+        start = stop
+    return chance, seen
+
+
 def label_words(found: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Words that explain why documents are labelled toxic.
 
@@ -146,16 +166,16 @@ def learn(sample: list[tuple[str, int]], rounds: int = 25, rate: float = 0.5) ->
     seen = np.bincount(tags[follows - 1] * 2 + tags[follows], minlength=4).reshape(2, 2)
     squares, chain_squares = np.full(1 << FEATURE_BITS, 1e-3), np.full((2, 2), 1e-3)
     for _ in range(rounds):
-        chance, pairs = marginals(emission[found.features].sum(1) + bias, found.counts, chain)
+        chance, pairs = expected_tags(found, emission, bias, chain)
         missing = tags - chance
         slope = sum(np.bincount(column, missing, 1 << FEATURE_BITS) for column in found.features.T) - 0.05 * emission
         squares += slope**2
         emission += rate * slope / np.sqrt(squares)
-        slope = seen - pairs[follows].sum(0) - 0.05 * chain
+        slope = seen - pairs - 0.05 * chain
         chain_squares += slope**2
         chain += rate * slope / np.sqrt(chain_squares)
         bias += 0.1 * float(np.sign(missing.sum()))
-    chance, _ = marginals(emission[found.features].sum(1) + bias, found.counts, chain)
+    chance, _ = expected_tags(found, emission, bias, chain)
     return Model(emission, bias, chain, *fit_score(document_sums(chance, found.counts), toxic))
 
 

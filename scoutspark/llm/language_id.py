@@ -173,7 +173,7 @@ PREDICTED = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, learned from the others' labels."""
     documents = read_table(spark, folder, "documents")
-    labelled = documents.where(~held_out()).select("doc_id", "text", F.col("lang").alias("label"))
-    languages, separators = learn(labelled_sample(labelled, rows=400))
+    labels = documents.where(~held_out()).select("doc_id", F.col("lang").alias("label"))
+    languages, separators = learn(labelled_sample(documents, labels, rows=400))
     found = identify(documents.select("doc_id", "text"), languages, separators)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -258,7 +258,7 @@ def without_toxic(documents: DataFrame, model: Model, limit: float = 0.5) -> Dat
 def learned_model(documents: DataFrame, labels: DataFrame) -> Model:
     """A model of ``labels.toxic``, from documents that aren't held out."""
     labels = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")).distinct()
-    return learn(labelled_sample(documents.select("doc_id", "text").join(labels, "doc_id")))
+    return learn(labelled_sample(documents, labels.join(documents.select("doc_id"), "doc_id", "left_semi")))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

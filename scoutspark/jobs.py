@@ -334,7 +334,7 @@ def transfer_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def league_peers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squad rows in the divisions of the three busiest clubs."""
-    market = classified_market(spark, base_dir)
+    market = market_kept(spark, base_dir).select("row_id", "club", "division")
     return cohorts.league_peers(market, cohorts.busiest_clubs(market, 3)).select("row_id", "club", "division")
 
 

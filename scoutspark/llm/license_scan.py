@@ -69,7 +69,8 @@ RULES = [
 #: A licence whose sentences belong to a fuller one that was found as well.
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Blanks after a full stop, or line ends that no running sentence crosses.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+#: The notices of the GNU licences run on after their colons and semicolons.
+SENTENCE_END = r"(?<=[.!?:;])\s++(?!\W*+(?:you\W+can\W+redistribute|either\W+version)\b)|\n\s*\n"
 
 
 def normalised(sentence: Column) -> Column:

@@ -256,6 +256,15 @@ def test_licenses(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(1, "MIT"), (2, "BSD-2-Clause"), (6, "BSD-3-Clause")}
 
 
+def test_gnu_notice_runs_across_punctuation(spark):
+    notice = ("Frobnicate 1.0.\n\nThis program is free software{} you can redistribute it and/or modify\nit under the terms of the "
+              "GNU General Public License as published by\nthe Free Software Foundation{} either version 3 of the License, or\n"
+              "(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful.")
+    rows = [(1, notice.format(":", ",")), (2, notice.format(";", ";")), (3, notice.format(":", ",").replace("\n", "\n * "))]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(x, "GPL-3.0-or-later") for x in (1, 2, 3)]
+
+
 def test_empty_corpus(documents):
     nothing = documents.limit(0)
     assert repeated_bytes.repeated_spans(nothing).count() == 0

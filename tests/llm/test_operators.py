@@ -265,6 +265,83 @@ def test_gnu_notice_runs_across_punctuation(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(x, "GPL-3.0-or-later") for x in (1, 2, 3)]
 
 
+GNU_NOTICE = ("Copyright (C) 2020 Example Corp\n\nThis {0} is free software{1} you can redistribute it and/or modify\nit under the "
+              "terms of the GNU {2} as published by\nthe Free Software Foundation{3} either version {4} of the License, or\n"
+              "(at your option) any later version.\n\nThis {0} is distributed in the hope that it will be useful.")
+MIT_GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+             "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
+             "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to "
+             "permit persons to whom the Software is\nfurnished to do so")
+BSD_GRANT = ("Copyright (c) 2020, Example Corp\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+             "without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source "
+             "code must retain the above copyright notice.\n")
+BSD_NAMES = ("{}. Neither the name of {} nor the names of its\n   contributors may be used to endorse or promote products derived "
+             "from\n   this software without specific prior written permission.\n")
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+#: Licences in their original wording, with made-up holders and projects.
+LICENSE_TEXTS = [
+    ("MIT", "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details."),
+    ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Example Corp\n\n" + MIT_GRANT + ", subject to the following conditions:\n\n"
+            "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of "
+            "the Software."),
+    ("MIT", "// SPDX-License-Identifier: MIT\nint main() {}"),
+    ("MIT", "## License\n\nReleased under the MIT licence"),
+    ("MIT-0", MIT_GRANT + "."),
+    ("ISC", ISC_GRANT + ", provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("0BSD", ISC_GRANT + "."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter "
+             "it and redistribute it\nfreely, subject to the following restrictions:"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSD-2-Clause", BSD_GRANT),
+    ("BSD-3-Clause", BSD_GRANT + BSD_NAMES.format(3, "Example Corp")),
+    ("BSD-3-Clause", BSD_GRANT + BSD_NAMES.format(3, "Example Inc.")),
+    ("BSD-3-Clause", "The code is available under the 3-Clause BSD License."),
+    ("BSD-4-Clause", BSD_GRANT + "3. All advertising materials mentioning features or use of this software\n   must display the "
+                     "following acknowledgement:\n   This product includes software developed by Example Corp.\n"
+                     + BSD_NAMES.format(4, "Example Corp")),
+    ("Apache-2.0", "/*\n * Copyright 2020 Example Corp\n *\n * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you "
+                   "may not use this file except in compliance with the License.\n */"),
+    ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004\n"
+                   "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+                "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 "
+                "which is available at\nhttps://www.eclipse.org/legal/epl-2.0/"),
+    ("GPL-2.0-or-later", GNU_NOTICE.format("program", ";", "General Public License", ";", 2)),
+    ("GPL-3.0-or-later", GNU_NOTICE.format("program", ":", "General Public License", ",", 3)),
+    ("LGPL-2.1-or-later", GNU_NOTICE.format("library", ";", "Lesser General Public\nLicense", ";", 2.1)),
+    ("AGPL-3.0-or-later", GNU_NOTICE.format("program", ":", "Affero General Public License", ",", 3)),
+    ("GPL-2.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989"),
+    ("LGPL-2.1", "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n\n Copyright"),
+    ("LGPL-3.0", "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-or-later", "Frobnicate is released under the GPLv3+."),
+    ("CC0-1.0", "To the extent possible under law, Jo Example has waived all copyright and related or neighboring rights to Frobnicate."),
+    ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-3.0", "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("CC-BY-SA-4.0", "By exercising the Licensed Rights (defined below), You accept and agree\nto be bound by the terms and conditions of "
+                     "this Creative Commons\nAttribution-ShareAlike 4.0 International Public License (\"Public\nLicense\")."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    (None, "This project is not licensed under the MIT License."),
+    (None, "Ask the authors whether the code is released under the MIT License."),
+]
+
+
+def test_licenses_in_their_original_wording(spark):
+    rows = [(i, text) for i, (_, text) in enumerate(LICENSE_TEXTS)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(i, name) for i, (name, _) in enumerate(LICENSE_TEXTS) if name]
+    assert sorted((r["doc_id"], r["license"]) for r in found) == expected
+
+
+def test_every_named_license_is_found(spark):
+    rows = [(name, f"The data set is licensed under {name}.") for name in license_scan.NAMED]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((name, name) for name in license_scan.NAMED)
+
+
 def test_empty_corpus(documents):
     nothing = documents.limit(0)
     assert repeated_bytes.repeated_spans(nothing).count() == 0

@@ -42,7 +42,7 @@ from scoutspark.sources.tables import load_first_available, read_named, read_opt
 from scoutspark.sources.versioned import new_version_id
 from scoutspark.streaming import market as stream_market
 from scoutspark.streaming import players as stream_players
-from scoutspark.streaming.runner import file_stream
+from scoutspark.streaming.runner import file_stream, state_folder
 
 
 # ---------------------------------------------------------------- inputs
@@ -495,16 +495,21 @@ def upsert_players_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+def _stream_root(spark: SparkSession, base_dir: str, table: str, name: str) -> str:
+    """The state folder of stream ``name`` over the present files of a table."""
+    return state_folder(spark, table_path(base_dir, table), _scoped(spark, base_dir, "streams", name))
+
+
 def stream_players_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated players kept current from a stream of the players files."""
-    root = _scoped(spark, base_dir, "streams", "players_refresh")
+    root = _stream_root(spark, base_dir, "players", "players_refresh")
     lines = file_stream(spark, table_path(base_dir, "players"), schema.RAW_PLAYERS, pattern="*")
     return stream_players.refresh_players(spark, lines, root)
 
 
 def stream_club_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Club coverage kept current from a stream of the players files."""
-    root = _scoped(spark, base_dir, "streams", "club_coverage")
+    root = _stream_root(spark, base_dir, "players", "club_coverage")
     lines = file_stream(spark, table_path(base_dir, "players"), schema.RAW_PLAYERS, pattern="*")
     geo = read_named(spark, base_dir, "club_geo")
     return stream_players.refresh_club_coverage(spark, lines, geo, root)
@@ -512,7 +517,7 @@ def stream_club_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _market_stream(spark: SparkSession, base_dir: str, name: str) -> dict[str, DataFrame]:
     """Run the market stream for ``name`` and return its tables."""
-    root = _scoped(spark, base_dir, "streams", name)
+    root = _stream_root(spark, base_dir, "market", name)
     rows = file_stream(spark, table_path(base_dir, "market"), schema.MARKET, pattern="*")
     current, previous = club_maps(spark, base_dir)
     return stream_market.refresh_market(spark, rows, current, previous, root)

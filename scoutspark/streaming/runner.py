@@ -5,9 +5,13 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoutspark.sources.versioned import new_version_id
+
 
 def file_stream(
     spark: SparkSession,
@@ -30,6 +34,41 @@ def file_stream(
     return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
+def _plain_path(path: Column) -> Column:
+    return F.regexp_replace(path, "^([a-z0-9]+):/+", "$1:/")
+
+
+def state_folder(spark: SparkSession, table: str, root: str) -> str:
+    """The folder under ``root`` for a stream over the files of ``table``.
+
+    A file stream knows the files that it has read by path alone.  It resumes
+    only while all of these are there unchanged; otherwise progress and state
+    start anew in another folder, so that a replaced file is read again and
+    the rows that only its former version held leave the result.
+    """
+    logs = posixpath.join(root, "*", "_progress", "sources", "0")
+    try:
+        read = spark.read.schema("path string, timestamp long").json(logs)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return posixpath.join(root, new_version_id())
+    read = read.where("path is not null").select(
+        F.regexp_extract("_metadata.file_path", "([^/]+)/_progress/sources/0/[^/]+$", 1).alias("folder"),
+        _plain_path(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))).alias("path"),
+        "timestamp",
+    )
+    present = spark.read.format("binaryFile").load(table).select(
+        _plain_path(F.col("path")).alias("path"), F.unix_millis("modificationTime").alias("timestamp"), F.lit(1).alias("same")
+    )
+    fits = (
+        read.distinct().join(present, ["path", "timestamp"], "left")
+        .groupBy("folder").agg(F.count("*").alias("files"), F.count("same").alias("unchanged"))
+        .where("files = unchanged").orderBy(F.desc("files"), F.desc("folder")).first()
+    )
+    return posixpath.join(root, fits["folder"] if fits else new_version_id())
+
+
 def run_available(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

@@ -1,13 +1,17 @@
 """Tables as single files or folders, with columns missing or added."""
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from scoutspark import config, jobs
 from scoutspark.operators.graph import connected_components
 from scoutspark.plans import curated
+from scoutspark.streaming.runner import file_stream, run_available, state_folder
 
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 TABLES = ("players", "market", "club_division", "club_division_prev", "club_geo")
@@ -39,6 +43,42 @@ def test_streams_read_tables_of_part_files(spark, tmp_path, streamed, batch):
     assert rows(streamed(spark, folder).select(*expected.columns)) == rows(expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "streamed", "batch"),
+    [
+        ("players", jobs.stream_players_refresh, jobs.prepare_players),
+        ("players", jobs.stream_club_coverage, jobs.club_coverage),
+        ("market", jobs.stream_market_refresh, jobs.prepare_market),
+    ],
+)
+def test_streams_read_a_replaced_file_again(spark, tmp_path, name, streamed, batch):
+    folder = tmp_path / "my tables+1"
+    folder.mkdir()
+    for table in TABLES:
+        shutil.copyfile(f"{SMALL}/{table}.parquet", folder / f"{table}.parquet")
+    whole = pq.read_table(f"{SMALL}/{name}.parquet")
+    for part in (whole.slice(0, len(whole) // 2), whole, whole.slice(len(whole) // 2)):
+        pq.write_table(part, folder / f"{name}.parquet")
+        expected = batch(spark, str(folder))
+        assert rows(streamed(spark, str(folder)).select(*expected.columns)) == rows(expected)
+
+
+def test_streams_resume_while_their_files_are_unchanged(spark, tmp_path):
+    table, root = tmp_path / "my table+1", str(tmp_path / "state")
+    spark.range(5).write.parquet(str(table))
+
+    def run():
+        batches = []
+        folder = state_folder(spark, str(table), root)
+        stream = file_stream(spark, str(table), StructType([StructField("id", LongType())]))
+        run_available(stream, lambda batch, _: batches.append(batch.count()), folder)
+        return folder, sum(batches)
+
+    first, count = run()
+    spark.range(3).write.mode("append").parquet(str(table))
+    assert (count, run(), run()) == (5, (first, 3), (first, 0))
+
+
 def test_missing_and_added_columns_reach_the_rules(spark, tmp_path):
     folder = copy_tables(
         spark, tmp_path,

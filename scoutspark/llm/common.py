@@ -121,17 +121,14 @@ def near_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-#: Labelled rows, and characters of each, that a classifier learns from.
+#: Labelled rows of each label that a classifier learns from.
 SAMPLE_ROWS = 1_000
-SAMPLE_CHARS = 10_000
 #: Parts of a label's rows that are narrowed down side by side.
 SAMPLE_PARTS = 64
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS
-) -> list[tuple]:
-    """At most ``rows`` pairs of text and ``label`` per label, in a fixed random order.
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> list[tuple]:
+    """At most ``rows`` pairs of whole text and ``label`` per label, in a fixed random order.
 
     The bound covers training alone.  ``labels`` holds ``doc_id`` and
     ``label``, with few distinct labels.  Rows are chosen by id, so that no
@@ -142,7 +139,7 @@ def labelled_sample(
     for keys in (["label", F.pmod(place, F.lit(SAMPLE_PARTS))], ["label"]):
         order = Window.partitionBy(*keys).orderBy(place, "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place")
-    texts = documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, chars).alias("text"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").collect()
     return sorted({(row["text"], row["label"]) for row in found})
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scoutspark.llm import (
     chat_format,
+    common,
     decontamination,
     language_id,
     license_scan,
@@ -342,6 +343,13 @@ def test_every_named_license_is_found(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((name, name) for name in license_scan.NAMED)
 
 
+def test_classifiers_learn_from_whole_texts(spark):
+    long = "harmless words " * 5_000 + "and an insult at the end"
+    documents = spark.createDataFrame([(1, long), (2, "short"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, label int")
+    assert common.labelled_sample(documents, labels) == [("", 0), (long, 1), ("short", 0)]
+
+
 def test_empty_corpus(documents):
     nothing = documents.limit(0)
     assert repeated_bytes.repeated_spans(nothing).count() == 0

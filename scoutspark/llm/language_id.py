@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from scoutspark.llm.common import TextBatch, held_out, labelled_sample, read_table, text_batches
 from scoutspark.llm.windows import LOWER, NO_LETTERS
 
+#: Labelled texts of each language that the classifier learns from.
+LANGUAGE_ROWS = 400
 FEATURE_BITS = 15
 BIAS_FEATURE = 0.1  #: value of the constant feature whose weight is the bias
 UNDETERMINED = "und"
@@ -174,6 +176,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, learned from the others' labels."""
     documents = read_table(spark, folder, "documents")
     labels = documents.where(~held_out()).select("doc_id", F.col("lang").alias("label"))
-    languages, separators = learn(labelled_sample(documents, labels, rows=400))
+    languages, separators = learn(labelled_sample(documents, labels, rows=LANGUAGE_ROWS))
     found = identify(documents.select("doc_id", "text"), languages, separators)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -350,6 +350,15 @@ def test_classifiers_learn_from_whole_texts(spark):
     assert common.labelled_sample(documents, labels) == [("", 0), (long, 1), ("short", 0)]
 
 
+def test_language_sample_has_its_own_bound(spark, sample_dir, monkeypatch):
+    samples = []
+    monkeypatch.setattr(language_id, "LANGUAGE_ROWS", 3)
+    monkeypatch.setattr(language_id, "learn", lambda sample: samples.append(sample) or ([], []))
+    language_id.document_languages(spark, sample_dir)
+    languages = [language for _, language in samples[0]]
+    assert max(map(languages.count, languages)) == 3
+
+
 def test_empty_corpus(documents):
     nothing = documents.limit(0)
     assert repeated_bytes.repeated_spans(nothing).count() == 0

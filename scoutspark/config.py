@@ -37,6 +37,34 @@ LEAGUE_CATEGORIES: dict[str, tuple[str, ...]] = {
 }
 OTHER_CATEGORY = "Outro"
 
+# Headers of the columns in season exports, the preferred one first.  An export
+# without a name header has the names in its third, unnamed column.
+SHARED_HEADERS: dict[str, tuple[str, ...]] = {
+    "player": ("Jogador", "Unnamed: 2"),
+    "club": ("Equipa",),
+    "division": ("Divisao",),
+    "prev_club": ("Clube_Anterior",),
+    "age": ("Idade",),
+    "transfer_type": ("Tipo_Transferencia",),
+    "international": ("Internacional",),
+    "top_academy": ("Formacao_Topo",),
+}
+PLAYER_HEADERS: dict[str, tuple[str, ...]] = SHARED_HEADERS | {
+    "player_id": ("Jogador_ID",),
+    "club_id": ("Equipa_ID",),
+    "field_position": ("Posição", "Posicao"),
+    "birth_date_raw": ("Data Nascimento", "Data_Nascimento"),
+    "games": ("J",),
+    "mins": ("M",),
+    "goals": ("GM",),
+    "starts": ("T",),
+    "sub_apps": ("SU",),
+    "yellows": ("A",),
+    "second_yellows": ("AA",),
+    "reds": ("V",),
+}
+SQUAD_HEADERS: dict[str, tuple[str, ...]] = SHARED_HEADERS | {"profile_url": ("Perfil Jogador",)}
+
 # Report eligibility: every player of the national leagues, and players with
 # at least REPORT_MIN_MINUTES in the second list.
 REPORT_ALL_DIVISIONS: tuple[str, ...] = (

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime
 import hashlib
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +18,30 @@ from pyspark.sql import functions as F
 from scoutspark import config, schema
 from scoutspark.operators import (
     approx,
+    asof,
+    careers,
     cohorts,
     coverage,
     facets,
     graph,
     imputation,
     market as market_ops,
+    names,
+    nearby,
     quality,
     rankings,
     similarity,
+    standings,
     summaries,
 )
 from scoutspark.operators.cleaning import coerce_stats, minutes_per_goal, resolve_age, add_links, club_max_games, team_time_share
 from scoutspark.operators.dedup import dedupe_players as dedupe_names
 from scoutspark.operators.filters import exclude_divisions, filter_international
 from scoutspark.operators.market_lists import transfer_highlights as highlight_list, transfer_list as transfer_rows
-from scoutspark.plans import curated, scouting
+from scoutspark.plans import curated, ranking_pages as pages, scouting
 from scoutspark.plans import market as market_plan
 from scoutspark.session import work_path
-from scoutspark.sources.export import export_report as export_sink
+from scoutspark.sources.export import export_report as export_sink, published
 from scoutspark.sources.tables import load_first_available, read_named, read_optional, table_path
 from scoutspark.sources.versioned import new_version_id
 from scoutspark.streaming import market as stream_market
@@ -67,9 +71,9 @@ def raw_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_named(spark, base_dir, "market")
 
 
-def club_maps(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame | None]:
-    """The current club map and the previous-season one (None if missing)."""
-    return read_named(spark, base_dir, "club_division"), read_optional(spark, base_dir, "club_division_prev")
+def club_maps(spark: SparkSession, base_dir: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The current club map and the previous-season one, each None if missing."""
+    return read_optional(spark, base_dir, "club_division"), read_optional(spark, base_dir, "club_division_prev")
 
 
 def classified_market(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +104,7 @@ def resolved_market(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepare_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated one-row-per-name players table, published and read back."""
-    return export_sink(curated_players(spark, base_dir), _scoped(spark, base_dir, "tables", "prepared_players"))
+    return published(curated_players(spark, base_dir), _scoped(spark, base_dir, "tables", "prepared_players"))
 
 
 def scouting_selection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,8 +116,8 @@ def scouting_selection_filtered(spark: SparkSession, base_dir: str) -> DataFrame
     """Young midfielders and forwards of the busiest clubs, with every scouting
     filter active: labels that scored, categories, divisions, clubs, positions,
     ages 17 to 23 and at least ten games."""
-    players = prepare_players(spark, base_dir)
-    scorers = scouting.with_selection_keys(players).where("goals >= 1").select("player_label").distinct()
+    players = curated_players(spark, base_dir)
+    scorers = scouting.scorer_labels(players)
     chosen = scouting.scouting_selection(players, config.YOUNG_ATTACKERS)
     clubs = cohorts.busiest_clubs(players, 20)
     kept = chosen.join(scorers, "player_label", "left_semi").join(clubs, "club", "left_semi")
@@ -262,7 +266,7 @@ def approx_minutes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepare_market(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every squad member classified, published and read back."""
-    return export_sink(classified_market(spark, base_dir), _scoped(spark, base_dir, "tables", "prepared_market"))
+    return published(classified_market(spark, base_dir), _scoped(spark, base_dir, "tables", "prepared_market"))
 
 
 def current_division_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,10 +310,10 @@ def market_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 def market_selection_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squad members of the busiest clubs in the upper divisions with a
     top-academy past, once per choice of international history."""
-    market = prepare_market(spark, base_dir)
-    clubs = tuple(row["club"] for row in cohorts.busiest_clubs(market, 20).collect())
-    filters = replace(config.UPPER_DIVISIONS, clubs=clubs)
-    academy = cohorts.market_selection(market, filters).where(F.col("top_academy") != config.NOT_ANSWERED)
+    market = classified_market(spark, base_dir)
+    clubs = cohorts.busiest_clubs(market_kept(spark, base_dir), 20)
+    chosen_clubs = cohorts.market_selection(market, config.UPPER_DIVISIONS).join(clubs, "club", "left_semi")
+    academy = chosen_clubs.where(F.col("top_academy") != config.NOT_ANSWERED).select(*market.columns)
     chosen = None
     for choice in (("Sim",), ("Não",), ("Sim", "Não")):
         rows = filter_international(academy, choice).select(F.lit("+".join(choice)).alias("choice"), *academy.columns)
@@ -363,9 +367,10 @@ def origin_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def origin_benchmark_for_clubs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Origin shares of the three busiest clubs together, beside their leagues."""
-    market = prepare_market(spark, base_dir)
-    clubs = tuple(row["club"] for row in cohorts.busiest_clubs(market, 3).collect())
-    return cohorts.origin_benchmark(market, config.MarketFilters(clubs=clubs))
+    clubs = tuple(row["club"] for row in cohorts.busiest_clubs(market_kept(spark, base_dir), 3).collect())
+    market = classified_market(spark, base_dir)
+    # No club chosen is an empty selection here, not a missing filter.
+    return cohorts.origin_benchmark(market if clubs else market.limit(0), config.MarketFilters(clubs=clubs))
 
 
 def order_share_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,7 +435,7 @@ def approx_frequent_previous_clubs(spark: SparkSession, base_dir: str) -> DataFr
 
 # Layout generation of maintained state; a new layout starts fresh state and
 # stream progress instead of resuming from folders it cannot read.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def _scoped(spark: SparkSession, base_dir: str, *parts: str) -> str:
@@ -455,8 +460,8 @@ def load_market_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the full squad listing and read it back."""
-    folder = _scoped(spark, base_dir, "exports", "squad_listing")
+    """Write the full squad listing to this application's folder and read it back."""
+    folder = _scoped(spark, base_dir, "exports", "squad_listing", spark.sparkContext.applicationId)
     return export_sink(squad_listing(spark, base_dir), folder, fmt="parquet")
 
 
@@ -493,6 +498,29 @@ def upsert_players_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return curated.upsert_batch(spark, raw.where(F.col("scraped_at") >= split), root)
 
 
+COVERAGE_BATCH = datetime.datetime(2026, 6, 1, 0, 0, 0, tzinfo=datetime.timezone.utc)
+
+
+def club_coverage_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clubs whose coverage changed with the lines scraped since June 2026.
+
+    Earlier lines build the curated table with its counts per club; the later
+    ones are merged as one batch that changes the counts."""
+    root = _scoped(spark, base_dir, "tables", "coverage_changes", new_version_id())
+    raw = raw_players(spark, base_dir)
+    split = F.lit(COVERAGE_BATCH)
+    curated.refresh_snapshot(spark, raw.where(F.col("scraped_at") < split), root)
+    before = curated.read_state(spark, root)[curated.COVERAGE_PART]
+    curated.upsert_batch(spark, raw.where(F.col("scraped_at") >= split), root)
+    return coverage.coverage_changes(before, curated.read_state(spark, root)[curated.COVERAGE_PART])
+
+
+def ranking_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the whole scoring ranking and return the index of its pages."""
+    root = _scoped(spark, base_dir, "tables", "ranking")
+    return pages.page_index(pages.publish_ranking(selected_players(spark, base_dir), root))
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_root(spark: SparkSession, base_dir: str, table: str, name: str) -> str:
@@ -576,3 +604,60 @@ def club_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def transfer_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per division, how squad members arrived (transfer, loan, free, ...)."""
     return summaries.transfer_type_mix(classified_market(spark, base_dir))
+
+
+# ---------------------------------------------------------------- careers and comparisons
+
+def player_season_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Season totals per player id over all clubs played for."""
+    return careers.season_totals(raw_players(spark, base_dir))
+
+
+def player_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind each stat line, by external id or name and birth date."""
+    raw = raw_players(spark, base_dir).select("row_id", "player_id", "player", "age", "birth_date_raw")
+    return careers.player_identities(resolve_age(raw, config.AS_OF, keep_birth_date=True))
+
+
+def in_season_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of club during the season, in the order lines were scraped."""
+    return careers.in_season_moves(raw_players(spark, base_dir))
+
+
+def squad_last_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each squad row, the latest stat line known when it was scraped."""
+    return asof.squad_last_stats(raw_market(spark, base_dir), raw_players(spark, base_dir))
+
+
+def club_name_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For previous clubs that no map knows, the known clubs with nearly the same name."""
+    _, previous_map = division_maps(spark, base_dir)
+    return names.name_suggestions(unmapped_previous_clubs(spark, base_dir), previous_map)
+
+
+def nearby_scouting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per located club, the players and reports within 25 km."""
+    return nearby.nearby_scouting(club_coverage(spark, base_dir))
+
+
+def filter_option_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each option of the scouting filters, the players it would give under
+    the other filters of ``scouting_selection_filtered``."""
+    players = curated_players(spark, base_dir)
+    return scouting.filter_option_counts(players, config.YOUNG_ATTACKERS, cohorts.busiest_clubs(players, 20))
+
+
+def club_origin_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every club, its recruitment shares with 95 % ranges beside its league's."""
+    return cohorts.origin_ranges(classified_market(spark, base_dir))
+
+
+def monthly_ranking_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scoring ranking at the end of each month of the season."""
+    lines = raw_players(spark, base_dir).select("row_id", "player", "club", "games", "mins", "goals", "scraped_at")
+    return standings.monthly_rankings(coerce_stats(lines), "2025-07-01", 12, config.DEFAULT_MIN_GAMES)
+
+
+def player_peer_standing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each selected player stands among peers of position and league category."""
+    return standings.peer_standing(selected_players(spark, base_dir))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoutspark import config
 from scoutspark.functions import (
@@ -21,16 +22,19 @@ from scoutspark.functions import (
 )
 
 
-def conform_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Rename header variants (``alias -> name``) when the proper name is absent.
+def conform_columns(df: DataFrame, headers: Mapping[str, Sequence[str]], table: StructType) -> DataFrame:
+    """The declared columns of ``table`` from a file with headers of its own.
 
-    Where several variants of one name are present, the first listed is renamed.
+    ``headers`` lists the headers a column may have, the preferred one first; the
+    column's own name comes before all of them.  A column without any of them is
+    null, a value that its type can't hold is null, and other columns are left out.
     """
-    renames: dict[str, str] = {}
-    for alias, name in aliases.items():
-        if alias in df.columns and name not in df.columns and name not in renames.values():
-            renames[alias] = name
-    return df.withColumnsRenamed(renames) if renames else df
+    columns = []
+    for field in table:
+        found = next((h for h in (field.name, *headers.get(field.name, ())) if h in df.columns), None)
+        value = F.lit(None) if found is None else F.col(f"`{found}`")
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    return df.select(*columns)
 
 
 def coerce_stats(df: DataFrame, columns: Sequence[str] = config.STAT_COLUMNS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoutspark import config
 from scoutspark.operators.filters import filter_in, filter_international
+from scoutspark.operators.ranges import club_origin_ranges
 from scoutspark.session import checkpoint_root
 
 BREAKDOWN_CLASS = "transfer_class"
@@ -174,8 +175,8 @@ def _rows_by(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.groupBy(*keys, "breakdown", "category").agg(F.sum("rows").alias("rows"))
 
 
-def origin_benchmark_all_clubs(market: DataFrame) -> DataFrame:
-    """For every club, its shares beside its league peers' shares.
+def club_cohort_counts(market: DataFrame) -> DataFrame:
+    """For every club, the rows of its squad and of its leagues per category.
 
     One partial aggregate per (club, division, breakdown, category) reads the
     market once and is checkpointed; club counts, division counts and each
@@ -195,8 +196,22 @@ def origin_benchmark_all_clubs(market: DataFrame) -> DataFrame:
     league_counts = _rows_by(club_divisions.join(division_counts, on="division"), ["club"]).withColumn(
         "cohort", F.lit(config.COHORT_LEAGUE)
     )
-    both = club_counts.unionByName(league_counts)
-    return _shares(both, ["club", "cohort", "breakdown"]).select("club", "cohort", "breakdown", "category", "pct")
+    return club_counts.unionByName(league_counts)
+
+
+def origin_benchmark_all_clubs(market: DataFrame) -> DataFrame:
+    """For every club, its shares beside its league peers' shares."""
+    shares = _shares(club_cohort_counts(market), ["club", "cohort", "breakdown"])
+    return shares.select("club", "cohort", "breakdown", "category", "pct")
+
+
+def origin_ranges(market: DataFrame) -> DataFrame:
+    """For every club, its shares with 95 % ranges, beside its league's shares."""
+    within = ["club", "cohort", "breakdown"]
+    counts = club_cohort_counts(market).withColumn("squad_rows", F.sum("rows").over(Window.partitionBy(*within)))
+    own = counts.where(F.col("cohort") == config.COHORT_CLUBS).drop("cohort")
+    league = counts.where(F.col("cohort") == config.COHORT_LEAGUE)
+    return club_origin_ranges(own, league.withColumn("pct", 100.0 * F.col("rows") / F.col("squad_rows")))
 
 
 def origin_benchmark_all_divisions(market: DataFrame) -> DataFrame:

@@ -50,7 +50,11 @@ def club_coverage(selection: DataFrame, geo: DataFrame) -> DataFrame:
     """Per located club: players observed, reports available, coordinates and
     the map tier.  Clubs are aggregated before the join, and every located
     geo row of a club yields a row (duplicates multiply, unlocated vanish)."""
-    counts = club_counts(selection)
+    return located_coverage(club_counts(selection), geo)
+
+
+def located_coverage(counts: DataFrame, geo: DataFrame) -> DataFrame:
+    """Counts per club with the coordinates and map tier of located clubs."""
     located = drop_unlocated(geo).select("club", "lat", "lon")
     joined = counts.join(located, on="club", how="inner")
     return joined.select(
@@ -64,6 +68,20 @@ def club_coverage(selection: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
+def coverage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Clubs whose counts differ between two coverage counts, with both and their tiers."""
+    counts = ("players_observed", "reports_available")
+    old = before.withColumnsRenamed(dict(zip(counts, ("players_before", "reports_before"), strict=True)))
+    new = after.withColumnsRenamed(dict(zip(counts, ("players_after", "reports_after"), strict=True)))
+    names = ["players_before", "players_after", "reports_before", "reports_after"]
+    both = old.join(new, "club", "full").fillna(0, names)
+    changed = (F.col("players_before") != F.col("players_after")) | (F.col("reports_before") != F.col("reports_after"))
+    tier = lambda players: F.when(F.col(players) > 0, coverage_tier(F.col(players)))
+    return both.where(changed).select(
+        "club", *names, tier("players_before").alias("tier_before"), tier("players_after").alias("tier_after")
+    )
+
+
 def geo_coverage_gaps(players: DataFrame, geo: DataFrame) -> DataFrame:
     """Curated clubs that cannot be placed on the map, and why: ``absent``
     (no geo row with that exact name) or ``no_coordinates``."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutspark import config
 from scoutspark.operators.ordering import with_positions
 
 FACET_COLUMNS = ("facet", "value", "ordinal")
+#: Facets that are not named like their column.
+FACET_NAMES = {"league_category": "category", "field_position": "position"}
 
 
 def _facet_values(df: DataFrame, facets: dict[str, object]) -> DataFrame:
@@ -77,3 +79,24 @@ def market_facets(market: DataFrame, filters: config.MarketFilters = config.Mark
     distinct = _facet_values(market, facets).distinct()
     ranked = with_positions(distinct, [F.col("value").asc()], name="ordinal", group=["facet"])
     return ranked.select("facet", "value", F.col("ordinal").cast("int").alias("ordinal"))
+
+
+def option_counts(players: DataFrame, chosen: dict[str, Column]) -> DataFrame:
+    """For every option of each facet, the players it would give.
+
+    ``players`` have passed all filters without a facet; ``chosen`` holds, by
+    facet column, whether a row's value is among those the facet's own filter
+    selects.  A row counts for a facet if it passes the filters of all others,
+    so it is counted in every facet, in the one whose filter it fails, or not at
+    all.  One pass serves all facets.
+    """
+    passed = {column: F.coalesce(test, F.lit(False)) for column, test in chosen.items()}
+    failed = sum((F.when(test, 0).otherwise(1) for test in passed.values()), F.lit(0))
+    entries = F.array(*[
+        F.when((failed == 0) | ((failed == 1) & ~test), F.struct(
+            F.lit(FACET_NAMES.get(column, column)).alias("facet"), F.col(column).alias("value"), test.alias("chosen")
+        ))
+        for column, test in passed.items()
+    ])
+    options = players.select(F.explode(entries).alias("option")).where("option.value is not null").select("option.*")
+    return options.groupBy("facet", "value").agg(F.count("*").alias("players"), F.max("chosen").alias("chosen"))

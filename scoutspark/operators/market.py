@@ -82,15 +82,17 @@ def merge_market_ends(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def current_map_from_ends(club_division: DataFrame, ends: DataFrame) -> DataFrame:
+def current_map_from_ends(club_division: DataFrame | None, ends: DataFrame) -> DataFrame:
     """The current division map from the club map and the market's ends.
 
     With a non-empty club map, each of its clubs takes the division of its
     last row (largest row_id), even a null one, and clubs it lacks take the
-    division of their first market row.  With an empty club map each market
-    club takes its last market row's division.  The emptiness test is a
-    scalar subquery, so the map stays one lazy plan.
+    division of their first market row.  With an empty club map, or none
+    (None), each market club takes its last market row's division.  The
+    emptiness test is a scalar subquery, so the map stays one lazy plan.
     """
+    if club_division is None:
+        return ends.select("club", F.col("last_division").alias("division"))
     has_map = club_division.select(F.count(F.lit(1)) > F.lit(0)).scalar()
     from_map = _winners(club_division, F.col("row_id"))
     from_market = ends.select(
@@ -99,7 +101,7 @@ def current_map_from_ends(club_division: DataFrame, ends: DataFrame) -> DataFram
     return from_map.unionByName(from_market.join(from_map, on="club", how="left_anti"))
 
 
-def current_division_map(club_division: DataFrame, market_kept: DataFrame) -> DataFrame:
+def current_division_map(club_division: DataFrame | None, market_kept: DataFrame) -> DataFrame:
     """One current division per non-null club (see :func:`current_map_from_ends`)."""
     return current_map_from_ends(club_division, market_ends(market_kept))
 
@@ -201,7 +203,7 @@ def classify_market(
 
 def prepare_market(
     market: DataFrame,
-    club_division: DataFrame,
+    club_division: DataFrame | None,
     club_division_prev: DataFrame | None,
     excluded: Sequence[str] = config.MARKET_EXCLUDED_DIVISIONS,
 ) -> DataFrame:

@@ -6,6 +6,8 @@ State is published as one version holding:
   the share of playing time and split into hash buckets of the name;
 * the club maxima — each club's largest games over every line seen, which
   the share of playing time needs even for lines that lost the dedup;
+* the coverage counts — players observed and reports available per club,
+  changed by what a merge adds and takes away;
 * a manifest naming the folder of every bucket.
 
 The share of playing time is derived when the state is read (a join with
@@ -27,7 +29,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from scoutspark import config, schema
 from scoutspark.operators import cleaning
+from scoutspark.operators.coverage import club_counts
 from scoutspark.operators.dedup import best_per_key
+from scoutspark.operators.filters import filter_min
 from scoutspark.plans.scouting import curate_winners, ordering_ready
 from scoutspark.sources.versioned import publish_buckets, read_bucket_manifest, read_bucketed
 
@@ -35,11 +39,30 @@ CLUB_MAX = StructType([StructField("club", StringType()), StructField("club_max_
 STORED_COLUMNS = tuple(c for c in schema.CURATED_COLUMNS if c != "team_time_pct")
 STORED = StructType([schema.CURATED_PLAYERS[c] for c in STORED_COLUMNS])
 PLAYERS_PART, ROWS_PART, CLUB_MAX_PART, MANIFEST_PART = "players", "rows", "club_max", "manifest"
-LAYOUT_PART = "layout"
+LAYOUT_PART, COVERAGE_PART = "layout", "coverage"
+COVERAGE = StructType([schema.COVERAGE[c] for c in ("club", "players_observed", "reports_available")])
 
-# Name buckets of the stored rows; a merge rewrites the buckets its names
-# fall in.  Choose it so a bucket stays a modest file at the table's size.
-DEFAULT_BUCKETS = 32
+# A merge rewrites the name buckets its names fall in, so a table is built with
+# as many buckets as keep each a modest file.
+FEWEST_BUCKETS = 32
+BUCKET_ROWS = 50_000
+
+
+def bucket_count(lines: DataFrame) -> int:
+    """Buckets for a table built from ``lines``."""
+    return max(FEWEST_BUCKETS, -(-lines.count() // BUCKET_ROWS))
+
+
+def coverage_counts(rows: DataFrame) -> DataFrame:
+    """Players observed and reports available per club among stored rows."""
+    return club_counts(filter_min(rows, "games", config.DEFAULT_MIN_GAMES))
+
+
+def changed_counts(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Counts per club after some rows came and others went."""
+    taken = removed.select("club", *[(-F.col(c)).alias(c) for c in COVERAGE.names[1:]])
+    sums = counts.unionByName(added).unionByName(taken).groupBy("club").agg(*[F.sum(c).alias(c) for c in COVERAGE.names[1:]])
+    return sums.where("players_observed > 0")
 
 
 def name_bucket(name: Column, buckets: int) -> Column:
@@ -69,7 +92,13 @@ def read_state(spark: SparkSession, root: str, buckets: list[int] | None = None)
     club_max = spark.read.schema(CLUB_MAX).parquet(posixpath.join(path, CLUB_MAX_PART))
     players = cleaning.team_time_share(rows, club_max).select(*schema.CURATED_COLUMNS)
     layout = spark.read.schema("buckets INT").parquet(posixpath.join(path, LAYOUT_PART))
-    return {LAYOUT_PART: layout, ROWS_PART: rows, CLUB_MAX_PART: club_max, MANIFEST_PART: manifest, PLAYERS_PART: players}
+    coverage = spark.read.schema(COVERAGE).parquet(posixpath.join(path, COVERAGE_PART))
+    return {COVERAGE_PART: coverage, LAYOUT_PART: layout, ROWS_PART: rows, CLUB_MAX_PART: club_max, MANIFEST_PART: manifest, PLAYERS_PART: players}
+
+
+def _written_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows that one version wrote anew."""
+    return spark.read.schema(STORED).parquet(posixpath.join(path, ROWS_PART))
 
 
 def refresh_snapshot(
@@ -77,13 +106,18 @@ def refresh_snapshot(
     raw: DataFrame,
     root: str,
     settings: config.CurationSettings = config.CurationSettings(),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rebuild the curated table from the whole input and swap it in."""
+    buckets = buckets or bucket_count(raw)
     lines = ordering_ready(raw)
     rows = _stored_rows(lines, settings, buckets)
-    club_max = cleaning.club_max_games(lines.select("club", "games"))
-    publish_buckets(spark, root, {ROWS_PART: rows}, {CLUB_MAX_PART: club_max, LAYOUT_PART: _layout(spark, buckets)})
+    whole = {
+        CLUB_MAX_PART: cleaning.club_max_games(lines.select("club", "games")),
+        LAYOUT_PART: _layout(spark, buckets),
+        COVERAGE_PART: lambda path: coverage_counts(_written_rows(spark, path)),
+    }
+    publish_buckets(spark, root, {ROWS_PART: rows}, whole)
     return read_state(spark, root)[PLAYERS_PART]
 
 
@@ -92,7 +126,7 @@ def upsert_batch(
     batch_raw: DataFrame,
     root: str,
     settings: config.CurationSettings = config.CurationSettings(),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge a batch of raw lines into the current curated table, keyed by
     player name, and publish the result.
@@ -101,20 +135,18 @@ def upsert_batch(
     dedup order.  Only the buckets of the batch's names are read and
     rewritten; club maxima take the batch's lines into account, and the
     share of playing time of every row of a club whose maximum changed
-    follows on the next read.
+    follows on the next read.  Coverage counts change by the difference
+    between the old and the new rows of those buckets, so a batch that is
+    merged again changes none.
     """
     state = read_state(spark, root)
-    if state is not None:
-        # Names must fall in the buckets that the table was built with.
-        buckets = state[LAYOUT_PART].first()["buckets"]
+    if state is None:
+        return refresh_snapshot(spark, batch_raw, root, settings, buckets)
+    # Names must fall in the buckets that the table was built with.
+    buckets = state[LAYOUT_PART].first()["buckets"]
     lines = ordering_ready(batch_raw)
     batch_rows = _stored_rows(lines, settings, buckets)
     batch_max = cleaning.club_max_games(lines.select("club", "games"))
-    if state is None:
-        publish_buckets(
-            spark, root, {ROWS_PART: batch_rows}, {CLUB_MAX_PART: batch_max, LAYOUT_PART: _layout(spark, buckets)}
-        )
-        return read_state(spark, root)[PLAYERS_PART]
     # At most ``buckets`` values, so the list is bounded.
     touched = [r["bucket"] for r in batch_rows.select("bucket").distinct().collect()]
     old_touched = read_bucketed(spark, state[MANIFEST_PART], ROWS_PART, STORED, touched).withColumn(
@@ -128,6 +160,12 @@ def upsert_batch(
     club_max = (
         state[CLUB_MAX_PART].unionByName(batch_max).groupBy("club").agg(F.max("club_max_games").alias("club_max_games"))
     )
-    whole = {CLUB_MAX_PART: club_max, LAYOUT_PART: _layout(spark, buckets)}
+    whole = {
+        CLUB_MAX_PART: club_max,
+        LAYOUT_PART: _layout(spark, buckets),
+        COVERAGE_PART: lambda path: changed_counts(
+            state[COVERAGE_PART], coverage_counts(_written_rows(spark, path)), coverage_counts(old_touched)
+        ),
+    }
     publish_buckets(spark, root, {ROWS_PART: merged}, whole, state[MANIFEST_PART])
     return read_state(spark, root)[PLAYERS_PART]

@@ -11,17 +11,24 @@ from scoutspark import config, schema
 from scoutspark.operators import cohorts, market as market_ops
 from scoutspark.operators.market_lists import transfer_highlights, transfer_list
 from scoutspark.plans.scouting import write_reports
+from scoutspark.sources.season_files import read_squad_exports
 from scoutspark.sources.tables import load_first_available
 from scoutspark.sources.versioned import publish
 
 
 def classified_market(
-    market: DataFrame, club_division: DataFrame, club_division_prev: DataFrame | None
+    market: DataFrame, club_division: DataFrame | None, club_division_prev: DataFrame | None
 ) -> DataFrame:
     """Every squad member with previous division, class and origin family."""
     return market_ops.prepare_market(market, club_division, club_division_prev)
 
 
+def market_from_exports(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
+    """Classified squad lists from exports (pairs of path and format) that came
+    without the club maps of either season."""
+    return classified_market(read_squad_exports(spark, files), None, None)
+
+
 def market_reports(classified: DataFrame, filters: config.MarketFilters = config.MarketFilters()) -> dict[str, DataFrame]:
     """The market entry point's three reports over one classified snapshot."""
     selection = cohorts.market_selection(classified, filters)
@@ -57,7 +64,7 @@ def load_market(
 def export_market_reports(
     spark: SparkSession,
     market: DataFrame,
-    club_division: DataFrame,
+    club_division: DataFrame | None,
     club_division_prev: DataFrame | None,
     root: str,
     filters: config.MarketFilters = config.MarketFilters(),

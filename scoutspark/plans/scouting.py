@@ -4,13 +4,16 @@ selection that every ranking and the coverage map start from."""
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutspark import config, schema
 from scoutspark.functions import league_category, player_label
-from scoutspark.operators import cleaning, coverage, dedup, filters, rankings, summaries
+from scoutspark.operators import cleaning, coverage, dedup, facets, filters, rankings, summaries
+from scoutspark.sources.season_files import read_player_exports
 from scoutspark.sources.versioned import publish
 
 
@@ -100,6 +103,31 @@ def scouting_selection(players: DataFrame, filters_: config.ScoutingFilters = co
     return filters.filter_min(df, "games", filters_.min_games)
 
 
+def scorer_labels(players: DataFrame) -> DataFrame:
+    """Distinct labels of curated players with a goal."""
+    return with_selection_keys(players).where("goals >= 1").select("player_label").distinct()
+
+
+def filter_option_counts(players: DataFrame, filters_: config.ScoutingFilters, clubs: DataFrame) -> DataFrame:
+    """Options of the category, division, club and position filters, with the
+    players each would give under the other filters; only scorers count, and
+    ``clubs`` are the chosen ones."""
+    others = replace(filters_, categories=(), divisions=(), clubs=(), positions=())
+    rows = scouting_selection(players, others).join(scorer_labels(players), "player_label", "left_semi")
+    rows = rows.join(F.broadcast(clubs.select("club").withColumn("_chosen", F.lit(True))), "club", "left")
+    return facets.option_counts(rows, {
+        "league_category": F.col("league_category").isin(*filters_.categories),
+        "division": F.col("division").isin(*filters_.divisions),
+        "club": F.col("_chosen"),
+        "field_position": F.col("field_position").isin(*filters_.positions),
+    })
+
+
+def players_from_exports(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
+    """Curated players from season exports, given as pairs of path and format."""
+    return prepare_players(read_player_exports(spark, files))
+
+
 SCOUTING_REPORTS = (
     "headline_kpis", "top_scorers", "scoring_efficiency", "squad_listing", "young_top_minutes",
     "young_top_goals", "club_coverage",

@@ -795,3 +795,158 @@ SELECT division, transfer_type, count(*) AS rows,
 FROM prepared WHERE division IS NOT NULL GROUP BY division, transfer_type
 """,
 )
+
+# ------------------------------------------------------------ careers and comparisons
+
+PLAYER_SEASON_TOTALS_SQL = f"""
+WITH latest AS (
+  SELECT player_id, player, club, scraped_at, row_id, {_clean('games')} AS games, {_clean('mins')} AS mins,
+         {_clean('goals')} AS goals,
+         row_number() OVER (PARTITION BY player_id, trim(club, ' ') ORDER BY scraped_at DESC, row_id DESC) AS age_rank,
+         row_number() OVER (PARTITION BY player_id ORDER BY scraped_at DESC, row_id DESC) AS last_rank
+  FROM players WHERE player_id >= 0
+), totals AS (
+  SELECT player_id, count(*) AS clubs, sum(games) AS games, sum(mins) AS mins, sum(goals) AS goals
+  FROM latest WHERE age_rank = 1 GROUP BY player_id
+)
+SELECT t.player_id, l.player, l.club AS last_club, t.clubs, t.games, t.mins, t.goals,
+       {_round(_finite('t.mins / t.goals'), 2)} AS mins_per_goal
+FROM totals t JOIN latest l ON l.player_id = t.player_id AND l.last_rank = 1
+"""
+
+IN_SEASON_MOVES_SQL = """
+WITH first_copies AS (
+  SELECT * FROM players WHERE player_id >= 0 AND club IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY player_id, player, club, club_id, division, field_position, age, birth_date_raw, games, mins, goals,
+                 starts, sub_apps, yellows, second_yellows, reds, prev_club, transfer_type, international, top_academy
+    ORDER BY scraped_at, row_id) = 1
+), steps AS (
+  SELECT player_id, club, scraped_at, row_id,
+         lag(club) OVER (PARTITION BY player_id ORDER BY scraped_at, row_id) AS from_club
+  FROM first_copies
+)
+SELECT player_id, CAST(row_number() OVER (PARTITION BY player_id ORDER BY scraped_at, row_id) AS INTEGER) AS move,
+       from_club, club AS to_club, scraped_at AS seen_at
+FROM steps WHERE trim(from_club, ' ') <> trim(club, ' ')
+"""
+
+SQUAD_LAST_STATS_SQL = f"""
+SELECT m.row_id, m.player, m.club, p.row_id AS stat_row_id, p.club AS stat_club, p.scraped_at AS seen_at,
+       CASE WHEN p.row_id IS NOT NULL THEN {_clean('p.games')} END AS games,
+       CASE WHEN p.row_id IS NOT NULL THEN {_clean('p.mins')} END AS mins,
+       CASE WHEN p.row_id IS NOT NULL THEN {_clean('p.goals')} END AS goals
+FROM market m LEFT JOIN players p ON p.player = m.player AND p.scraped_at < m.scraped_at
+QUALIFY row_number() OVER (PARTITION BY m.row_id ORDER BY p.scraped_at DESC NULLS LAST, p.row_id DESC NULLS LAST) = 1
+"""
+
+NEARBY_SCOUTING_SQL = f"""
+WITH coverage AS ({CLUB_COVERAGE_SQL}),
+located AS (SELECT * FROM coverage WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+clubs AS (SELECT DISTINCT club, players_observed, reports_available FROM located),
+near AS (
+  SELECT DISTINCT a.club, b.club AS other FROM located a JOIN located b ON a.club <> b.club
+  WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 25
+)
+SELECT c.club, count(o.club) AS nearby_clubs,
+       CAST(c.players_observed + coalesce(sum(o.players_observed), 0) AS BIGINT) AS players,
+       CAST(c.reports_available + coalesce(sum(o.reports_available), 0) AS BIGINT) AS reports
+FROM clubs c LEFT JOIN near n ON n.club = c.club LEFT JOIN clubs o ON o.club = n.other
+GROUP BY c.club, c.players_observed, c.reports_available
+"""
+
+_FILTERS = config.YOUNG_ATTACKERS
+
+FILTER_OPTION_COUNTS_SQL = _with(
+    CURATED_PLAYERS_CTES,
+    f"""
+, keyed AS (
+  SELECT *, player || ' (' || club || ')' AS player_label, {_category('division')} AS league_category FROM curated
+), busiest AS (
+  SELECT club FROM curated WHERE club IS NOT NULL GROUP BY club ORDER BY count(*) DESC, club LIMIT 20
+), tested AS (
+  SELECT *, league_category IN {_in_list(_FILTERS.categories)} AS in_category,
+         coalesce(division IN {_in_list(_FILTERS.divisions)}, false) AS in_division,
+         coalesce(club IN (SELECT club FROM busiest), false) AS in_club,
+         coalesce(field_position IN {_in_list(_FILTERS.positions)}, false) AS in_position
+  FROM keyed
+  WHERE player_label IN (SELECT player_label FROM keyed WHERE goals >= 1 AND player_label IS NOT NULL)
+    AND (age IS NULL OR age BETWEEN {_FILTERS.age_range[0]} AND {_FILTERS.age_range[1]})
+    AND games >= {_FILTERS.min_games}
+), options AS (
+  SELECT 'category' AS facet, league_category AS value, in_category AS chosen FROM tested
+  WHERE in_division AND in_club AND in_position
+  UNION ALL SELECT 'division', division, in_division FROM tested WHERE in_category AND in_club AND in_position
+  UNION ALL SELECT 'club', club, in_club FROM tested WHERE in_category AND in_division AND in_position
+  UNION ALL SELECT 'position', field_position, in_position FROM tested WHERE in_category AND in_division AND in_club
+)
+SELECT facet, value, count(*) AS players, bool_or(chosen) AS chosen
+FROM options WHERE value IS NOT NULL GROUP BY facet, value
+""",
+)
+
+RANKING_PAGES_SQL = f"""
+WITH ranking AS ({TOP_SCORERS_SQL})
+SELECT CAST((position - 1) // 50 + 1 AS BIGINT) AS page, count(*) AS rows, arg_min(row_id, position) AS first_row_id,
+       arg_min(goals, position) AS first_goals, arg_max(row_id, position) AS last_row_id,
+       arg_max(goals, position) AS last_goals
+FROM ranking GROUP BY 1
+"""
+
+
+def _coverage_counts(where: str) -> str:
+    counts = f"""
+SELECT club, count(*) AS players, count(*) FILTER (WHERE {_reportable()}) AS reports
+FROM selection WHERE club IS NOT NULL GROUP BY club"""
+    return _with(f"players AS (SELECT * FROM main.players WHERE {where}),\n{CURATED_PLAYERS_CTES.strip()}", counts)
+
+
+def _tier(players: str) -> str:
+    return f"CASE WHEN {players} >= 10 THEN 'green' WHEN {players} >= 3 THEN 'orange' WHEN {players} > 0 THEN 'red' END"
+
+
+CLUB_COVERAGE_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT coalesce(a.club, b.club) AS club, coalesce(b.players, 0) AS players_before, coalesce(a.players, 0) AS players_after,
+         coalesce(b.reports, 0) AS reports_before, coalesce(a.reports, 0) AS reports_after,
+         {_tier('b.players')} AS tier_before, {_tier('a.players')} AS tier_after
+  FROM ({_coverage_counts("scraped_at < '2026-06-01 00:00:00'")}) b
+  FULL JOIN ({_coverage_counts('true')}) a ON a.club = b.club)
+WHERE players_before <> players_after OR reports_before <> reports_after
+"""
+
+MONTHLY_RANKING_HISTORY_SQL = f"""
+WITH months AS (
+  SELECT CAST(unnest(generate_series(DATE '2025-07-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE) AS month
+), lines AS (
+  SELECT row_id, player, club, scraped_at, {_clean('games')} AS games, {_clean('mins')} AS mins, {_clean('goals')} AS goals
+  FROM players
+), kept AS (
+  SELECT month, row_id, player, club, games, mins, goals
+  FROM months JOIN lines ON scraped_at < month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY month, player ORDER BY games DESC, mins DESC, row_id) = 1
+), ranked AS (
+  SELECT month, row_number() OVER (PARTITION BY month ORDER BY goals DESC, row_id) AS position, row_id, player, club, goals
+  FROM kept WHERE games >= {config.DEFAULT_MIN_GAMES}
+)
+SELECT r.*, b.position AS previous_position FROM ranked r
+LEFT JOIN ranked b ON b.month + INTERVAL 1 MONTH = r.month AND b.player IS NOT DISTINCT FROM r.player
+"""
+
+PLAYER_PEER_STANDING_SQL = _with(
+    CURATED_PLAYERS_CTES,
+    """
+, rated AS (
+  SELECT row_id, field_position, league_category, goals * 90 / mins AS goals_per_90, team_time_pct,
+         count(*) OVER (PARTITION BY field_position, league_category) - 1 AS peers
+  FROM selection WHERE mins > 0 AND field_position IS NOT NULL
+)
+SELECT row_id, field_position, league_category, peers, goals_per_90,
+       CASE WHEN peers > 0 THEN 100.0 * (rank() OVER (
+         PARTITION BY field_position, league_category ORDER BY goals_per_90) - 1) / peers END AS goals_standing,
+       CASE WHEN peers > 0 THEN 100.0 * (rank() OVER (
+         PARTITION BY field_position, league_category ORDER BY team_time_pct) - 1) / peers END AS time_standing
+FROM rated
+""",
+)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -140,7 +141,7 @@ def publish_buckets(
     spark: SparkSession,
     root: str,
     bucketed: dict[str, DataFrame],
-    whole: dict[str, DataFrame],
+    whole: dict[str, DataFrame | Callable[[str], DataFrame]],
     kept_manifest: DataFrame | None = None,
 ) -> str:
     """Publish state made of bucketed tables and small whole tables.
@@ -150,7 +151,8 @@ def publish_buckets(
     table, the folder of every bucket: the ones just written, and for the
     rest the folders named by ``kept_manifest`` (the previous version's);
     a rewritten bucket must hold all of its rows.  Tables in ``whole`` are
-    written in full.
+    written in full afterwards; one given as a function is made from the
+    version's folder, so that it can read the buckets written there.
     """
     version = new_version_id()
     path = posixpath.join(root, "data", version)
@@ -173,7 +175,8 @@ def publish_buckets(
                 F.concat(F.lit(part_path + "/bucket="), F.col("bucket").cast("string")).alias("path"),
             )
         )
-    for name, df in whole.items():
+    for name, table in whole.items():
+        df = table if isinstance(table, DataFrame) else table(path)
         df.write.mode("errorifexists").parquet(posixpath.join(path, name))
     manifest = None
     for part in written_parts:

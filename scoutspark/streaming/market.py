@@ -67,7 +67,7 @@ def class_counts(classified: DataFrame) -> DataFrame:
 def merge_squad_batch(
     spark: SparkSession,
     batch: DataFrame,
-    club_division: DataFrame,
+    club_division: DataFrame | None,
     club_division_prev: DataFrame | None,
     root: str,
     buckets: int = DEFAULT_BUCKETS,
@@ -106,7 +106,7 @@ def merge_squad_batch(
 def refresh_market(
     spark: SparkSession,
     squad_rows: DataFrame,
-    club_division: DataFrame,
+    club_division: DataFrame | None,
     club_division_prev: DataFrame | None,
     root: str,
     buckets: int = DEFAULT_BUCKETS,

@@ -8,20 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutspark import schema
-from scoutspark.operators.coverage import club_coverage
-from scoutspark.plans.curated import PLAYERS_PART, read_state, upsert_batch
-from scoutspark.plans.scouting import scouting_selection
+from scoutspark.operators.coverage import located_coverage
+from scoutspark.plans.curated import COVERAGE_PART, PLAYERS_PART, read_state, upsert_batch
 from scoutspark.sources.versioned import publish, read_current
 from scoutspark.streaming.runner import run_available
 
 
 def _merge_handler(
-    spark: SparkSession, root: str, after: Callable[[DataFrame], None] | None = None
+    spark: SparkSession, root: str, after: Callable[[], None] | None = None
 ) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        players = upsert_batch(spark, batch, posixpath.join(root, "curated"))
+        upsert_batch(spark, batch, posixpath.join(root, "curated"))
         if after is not None:
-            after(players)
+            after()
 
     return handle
 
@@ -36,13 +35,14 @@ def refresh_players(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
 def refresh_club_coverage(spark: SparkSession, lines: DataFrame, geo: DataFrame, root: str) -> DataFrame:
     """Keep the club coverage table current with a stream of raw lines.
 
-    After each merge the coverage is derived again from the curated state
-    and published as a new version, so a line that later loses the dedup
-    leaves the counts.  A replayed batch re-derives the same table."""
+    The curated state keeps the counts per club and changes them with each
+    merge, so a line that later loses the dedup leaves the counts and a replayed
+    batch changes none.  The counts of located clubs are published after it."""
     coverage_root = posixpath.join(root, "coverage")
 
-    def after(players: DataFrame) -> None:
-        publish(club_coverage(scouting_selection(players), geo), coverage_root)
+    def after() -> None:
+        counts = read_state(spark, posixpath.join(root, "curated"))[COVERAGE_PART]
+        publish(located_coverage(counts, geo), coverage_root)
 
     run_available(lines, _merge_handler(spark, root, after), root)
     return read_current(spark, coverage_root, schema.COVERAGE)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from scoutspark import schema
 from scoutspark.sources import export_report, load_first_available, publish, read_current
 from scoutspark.sources.tables import read_named, table_path
+from scoutspark.sources.versioned import CSV_OPTIONS
 
 
 def test_fallback_skips_missing_empty_and_unreadable_sources(spark, sample_dir, scratch_dir):
@@ -44,10 +47,19 @@ def test_export_round_trips_in_both_formats(spark, scratch_dir):
     for fmt in ("parquet", "csv"):
         folder = os.path.join(scratch_dir, fmt)
         first = export_report(df, folder, fmt)
-        again = export_report(df.where(F.col("id") > 1), folder, fmt)
         assert sorted(first.collect(), key=_by_id) == sorted(df.collect(), key=_by_id), fmt
+        export_report(df.where(F.col("id") > 1), folder, fmt)
         later = df.where(F.col("id") > 1).collect()
-        assert sorted(again.collect(), key=_by_id) == sorted(later, key=_by_id), fmt
+        plain = spark.read.schema(df.schema).format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {})).load(folder)
+        assert sorted(plain.collect(), key=_by_id) == sorted(later, key=_by_id), fmt
+
+
+def test_export_leaves_foreign_folders_alone(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "mine")
+    spark.range(3).write.parquet(folder)
+    with pytest.raises(AnalysisException):
+        export_report(spark.range(1), folder)
+    assert spark.read.parquet(folder).count() == 3
 
 
 def test_readers_see_the_newest_published_version(spark, scratch_dir):

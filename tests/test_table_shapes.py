@@ -130,14 +130,26 @@ def test_benchmark_of_chosen_clubs_sums_to_hundred(spark):
     assert (found.groupby(["cohort", "breakdown"]).pct.sum() - 100).abs().max() < 1e-9
 
 
-def test_the_first_header_variant_of_a_name_is_renamed(spark):
-    from scoutspark.operators.cleaning import conform_columns
-
-    aliases = {"Player": "player", "Name": "player", "Team": "club"}
-    both = spark.createDataFrame([("A", "B", "X")], "Name STRING, Player STRING, Team STRING")
-    assert conform_columns(both, aliases).columns == ["Name", "player", "club"]
-    proper = spark.createDataFrame([("A", "B")], "player STRING, Name STRING")
-    assert conform_columns(proper, aliases).columns == ["player", "Name"]
+def test_market_is_classified_without_any_club_map(spark, sample_dir, scratch_dir):
+    from scoutspark.sources.tables import read_named, table_path
+
+    read_named(spark, sample_dir, "market").write.parquet(table_path(scratch_dir, "market"))
+    last = {}
+    for row in sorted(jobs.market_kept(spark, scratch_dir).collect(), key=lambda row: row["row_id"]):
+        last[row["club"]] = row["division"]
+    last.pop(None, None)
+    assert dict(jobs.current_division_map(spark, scratch_dir).collect()) == last
+    assert jobs.prepare_market(spark, scratch_dir).count() == jobs.market_kept(spark, scratch_dir).count()
+
+
+def test_no_known_club_means_no_chosen_club(spark, sample_dir, scratch_dir):
+    from scoutspark.sources.tables import read_named, table_path
+
+    for name in ("market", "club_division", "club_division_prev"):
+        table = read_named(spark, sample_dir, name)
+        table.withColumn("club", F.lit(None).cast("string")).write.parquet(table_path(scratch_dir, name))
+    assert jobs.origin_benchmark_for_clubs(spark, scratch_dir).collect() == []
+    assert jobs.market_selection_filtered(spark, scratch_dir).collect() == []
 
 
 def test_every_group_benchmarks_read_the_market_once(spark, sample_dir):

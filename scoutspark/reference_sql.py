@@ -950,3 +950,49 @@ SELECT row_id, field_position, league_category, peers, goals_per_90,
 FROM rated
 """,
 )
+
+SCOUTING_SELECTION_FILTERED_SQL = _with(
+    CURATED_PLAYERS_CTES,
+    f"""
+, keyed AS (
+  SELECT *, player || ' (' || club || ')' AS player_label, {_category('division')} AS league_category FROM curated
+)
+SELECT * FROM keyed
+WHERE player_label IN (SELECT player_label FROM keyed WHERE goals >= 1 AND player_label IS NOT NULL)
+  AND league_category IN {_in_list(_FILTERS.categories)} AND division IN {_in_list(_FILTERS.divisions)}
+  AND club IN (SELECT club FROM curated WHERE club IS NOT NULL GROUP BY club ORDER BY count(*) DESC, club LIMIT 20)
+  AND field_position IN {_in_list(_FILTERS.positions)} AND games >= {_FILTERS.min_games}
+  AND (age IS NULL OR age BETWEEN {_FILTERS.age_range[0]} AND {_FILTERS.age_range[1]})
+""",
+)
+
+_BUSIEST = "SELECT club FROM prepared WHERE club IS NOT NULL GROUP BY club ORDER BY count(*) DESC, club LIMIT"
+
+MARKET_SELECTION_FILTERED_SQL = _with(
+    MARKET_CTES,
+    f"""
+, choices AS (SELECT unnest(['Sim', 'Não', 'Sim+Não']) AS choice)
+SELECT choice, p.* FROM prepared p CROSS JOIN choices
+WHERE division IN {_in_list(config.UPPER_DIVISIONS.divisions)} AND club IN ({_BUSIEST} 20)
+  AND origin_family IN {_in_list(config.UPPER_DIVISIONS.origin_families)} AND top_academy <> 'Não'
+  AND CASE choice WHEN 'Sim' THEN international IS DISTINCT FROM 'Não' WHEN 'Não' THEN international = 'Não' ELSE true END
+""",
+)
+
+ORIGIN_BENCHMARK_FOR_CLUBS_SQL = _with(
+    MARKET_CTES,
+    f"""
+, chosen AS (SELECT * FROM prepared WHERE club IN ({_BUSIEST} 3)),
+cohorts AS (
+  SELECT 'Clube(s) Selecionado(s)' AS cohort, transfer_class, origin_family, prev_division FROM chosen
+  UNION ALL
+  SELECT 'Média da Liga', transfer_class, origin_family, prev_division FROM prepared
+  WHERE division IN (SELECT division FROM chosen WHERE division IS NOT NULL)
+), entries AS (
+  SELECT cohort, 'transfer_class' AS breakdown, transfer_class AS category FROM cohorts
+  UNION ALL SELECT cohort, 'origin_family', origin_family FROM cohorts WHERE prev_division IS NOT NULL
+)
+SELECT cohort, breakdown, category, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY cohort, breakdown) AS pct
+FROM entries GROUP BY cohort, breakdown, category
+""",
+)

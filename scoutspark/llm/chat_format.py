@@ -1,9 +1,10 @@
 """Turn reply trees into training conversations.
 
 Messages name the message they reply to.  Repeated self-joins let every
-message jump over twice as many ancestors each time, until its path reaches
-the root.  The paths that end in a leaf are ranked by score, and each chosen
-one is written as one conversation with marked turns.
+message jump over twice as many ancestors each time, until it reaches the
+root.  The paths that end in a leaf are ranked by score, and the same jumps
+list the messages of each chosen one, which becomes one conversation with
+marked turns.
 """
 
 from __future__ import annotations
@@ -25,33 +26,51 @@ TURN = re.compile(r"<s>\[ROLE\](.*?)\[/ROLE\](.*?)</s>", re.DOTALL)
 LEARNED_ROLE = "assistant"  #: whose texts count towards the loss
 
 
-def branches(messages: DataFrame) -> DataFrame:
-    """Root-to-leaf paths: ``tree, leaf, score, path`` (node ids from root to leaf).
+def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
+    """Messages of each root-to-leaf path: ``tree, leaf, rank, score, place, node``.
 
-    ``messages`` holds ``tree, node, parent, score``, each node once.  A reply
-    to a missing message starts a path of its own.  Messages that reply to
-    each other in a circle have no root and are in no path.
+    ``messages`` holds ``tree, node, parent, score``, each node once.  Paths of a
+    tree are ranked by summed score, ties to the smaller leaf, and ``best`` keeps
+    the first of them.  A reply to a missing message starts a path of its own.
+    Messages that reply into a circle have no root and are in no path.
+
+    While paths are measured each message holds one pointer, and only chosen
+    paths are listed, so work grows with a thread's length and not its square.
     """
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     parents = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    paths = written(
-        nodes.join(parents, ["tree", "parent"], "left").select(
-            "tree", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "score", F.array("node").alias("path")
-        )
-    )
-    while not paths.where("above is not null").isEmpty():
-        upper = paths.select(
-            "tree", F.col("node").alias("above"), F.col("above").alias("next"),
-            F.col("score").alias("upper_score"), F.col("path").alias("upper_path"),
+    state = written(nodes.join(parents, ["tree", "parent"], "left").select(
+        "tree", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "score", F.lit(1).alias("length")
+    ))
+    jumps, open_nodes = [], state.where("above is not null").count()
+    while open_nodes:
+        jumps.append(state.where("above is not null").select("tree", "node", "above"))
+        upper = state.select(
+            "tree", F.col("node").alias("above"), *[F.col(c).alias(f"upper_{c}") for c in ("above", "score", "length")]
         )
-        longer = paths.join(upper, ["tree", "above"], "left").select(
-            "tree", "node", F.col("next").alias("above"),
-            (F.col("score") + F.coalesce("upper_score", F.lit(0.0))).alias("score"),
-            F.concat(F.coalesce("upper_path", F.array().cast("array<long>")), "path").alias("path"),
-        )
-        paths = written(longer.where(F.size(F.array_distinct("path")) == F.size("path")))
+        state = written(state.join(upper, ["tree", "above"], "left").select(
+            "tree", "node", F.col("upper_above").alias("above"),
+            *[(F.col(c) + F.coalesce(f"upper_{c}", F.lit(0))).alias(c) for c in ("score", "length")],
+        ))
+        # Every round reaches the root of some path; what is left when none does runs in circles.
+        before, open_nodes = open_nodes, state.where("above is not null").count()
+        if open_nodes == before:
+            break
     replied = nodes.where("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
-    return paths.join(replied, ["tree", "node"], "left_anti").withColumnRenamed("node", "leaf")
+    leaves = state.where("above is null").join(replied, ["tree", "node"], "left_anti")
+    order = Window.partitionBy("tree").orderBy(F.desc("score"), "node")
+    ranked = leaves.withColumn("rank", F.row_number().over(order))
+    if best is not None:
+        ranked = ranked.where(F.col("rank") <= best)
+    listed = ranked.select("tree", F.col("node").alias("leaf"), "rank", "score", F.col("length").alias("place"), "node")
+    for level, jump in enumerate(jumps):
+        # What is listed so far, and the same again from 2 ** level messages higher up.
+        listed = written(listed)
+        higher = listed.join(jump, ["tree", "node"]).select(
+            "tree", "leaf", "rank", "score", (F.col("place") - 2**level).alias("place"), F.col("above").alias("node")
+        )
+        listed = listed.unionByName(higher)
+    return listed
 
 
 def format_trees(messages: DataFrame, best: int | None = None) -> DataFrame:
@@ -61,14 +80,9 @@ def format_trees(messages: DataFrame, best: int | None = None) -> DataFrame:
     keeps the best paths of each tree by summed score, ties to the smaller
     leaf.  The loss spans are character offsets into ``formatted``.
     """
-    order = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
-    ranked = branches(messages).withColumn("rank", F.row_number().over(order))
-    if best is not None:
-        ranked = ranked.where(F.col("rank") <= best)
-    places = ranked.select("tree", "leaf", "rank", "score", F.posexplode("path").alias("place", "node"))
     turn = F.struct("place", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = (
-        places.join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
+        branches(messages, best).join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
         .groupBy("tree", "leaf", "rank", "score")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )

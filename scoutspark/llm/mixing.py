@@ -11,6 +11,7 @@ from scoutspark.llm.common import read_table
 
 SMOOTHING = 0.7  #: default weights are source sizes to this power
 SEED = 17
+MOST_SOURCES = 100_000  #: sources whose rates every task may hold; with more, rows meet their rate in a shuffle
 
 
 def mix_sources(
@@ -30,7 +31,6 @@ def mix_sources(
     source like any other, and repeated rows are repeated alike.  ``total``
     is the expected number of rows, by default that of the input.
     """
-    names = documents.columns
     counts = documents.groupBy("source").agg(F.count("*").alias("mix_rows"))
     if weights is None:
         counts = counts.withColumn("mix_weight", F.pow("mix_rows", F.lit(smoothing)))
@@ -38,21 +38,27 @@ def mix_sources(
         given = [(source, float(weight)) for source, weight in weights.items()]
         listed = documents.sparkSession.createDataFrame(given, "listed string, mix_weight double")
         counts = counts.join(listed, counts["source"].eqNullSafe(listed["listed"])).drop("listed")
-    sums = counts.agg(F.sum("mix_weight").alias("mix_weights"), F.sum("mix_rows").alias("mix_total")).first()
+    sums = counts.agg(
+        F.sum("mix_weight").alias("mix_weights"), F.sum("mix_rows").alias("mix_total"), F.count("*").alias("sources")
+    ).first()
     target = total if total is not None else documents.count() if weights else sums["mix_total"]
     scale = (target or 0) / (sums["mix_weights"] or 1)
     rates = counts.select(
         F.col("source").alias("mix_source"), (F.col("mix_weight") * scale / F.col("mix_rows")).alias("mix_rate")
     )
-    chance = (F.xxhash64("doc_id", "text", F.lit(seed)).bitwiseAND(2**52 - 1) + 0.5) / 2**52
+    if sums["sources"] <= MOST_SOURCES:
+        rates = F.broadcast(rates)
+    # Packed, so that the columns of a document can have any names.
+    packed = documents.select(F.struct("*").alias("document"))
+    chance = (F.xxhash64("document.doc_id", "document.text", F.lit(seed)).bitwiseAND(2**52 - 1) + 0.5) / 2**52
     repeated = (
-        documents.join(rates, documents["source"].eqNullSafe(rates["mix_source"]))
-        .withColumn("mix_copies", poisson_count(chance, F.col("mix_rate")))
-        .where("mix_copies > 0")
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-        .withColumn("mix_place", F.xxhash64("doc_id", "mix_copy", F.lit(seed), F.lit("place")))
+        packed.join(rates, packed["document.source"].eqNullSafe(F.col("mix_source")))
+        .withColumn("copies", poisson_count(chance, F.col("mix_rate")))
+        .where("copies > 0")
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .withColumn("place", F.xxhash64("document.doc_id", "copy", F.lit(seed), F.lit("place")))
     )
-    return repeated.repartition("mix_place").sortWithinPartitions("mix_place").select(*(repeated[n] for n in names))
+    return repeated.repartition("place").sortWithinPartitions("place").select("document.*")
 
 
 def poisson_count(chance, rate):

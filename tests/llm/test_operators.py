@@ -221,6 +221,37 @@ def test_conversation_digest(spark):
     assert (found["n_turns"], found["loss_chars"]) == (3, 6)
 
 
+def test_paths_leave_circles_out(spark):
+    replies = {(1, 1): None, (1, 2): 1, (1, 3): 2, (1, 4): 2, (1, 5): 99, (2, 1): 3, (2, 2): 1, (2, 3): 2, (2, 4): 1, (3, 1): 1}
+    replies |= {(4, i): i % 7 + 1 for i in range(1, 8)} | {(4, 8): 3, (4, 20): None, (4, 21): 20}
+    messages = spark.createDataFrame(
+        [(tree, node, parent, float(node)) for (tree, node), parent in replies.items()], "tree long, node long, parent long, score double"
+    )
+    paths = {}
+    for row in chat_format.branches(messages).orderBy("place").collect():
+        paths.setdefault((row["tree"], row["leaf"], row["rank"]), []).append(row["node"])
+    assert paths == {(1, 4, 1): [1, 2, 4], (1, 3, 2): [1, 2, 3], (1, 5, 3): [5], (4, 21, 1): [20, 21]}
+
+
+def test_a_long_thread_keeps_its_order(spark):
+    turns = 100_000
+    thread = spark.range(turns).select(
+        F.lit(5).cast("long").alias("conv_id"), F.col("id").alias("turn"), F.lit("assistant").alias("role"), F.col("id").cast("string").alias("text")
+    )
+    found = chat_format.conversation_digests(thread).first()
+    text = "".join(f"assistant\n{i}\n" for i in range(turns))
+    assert (found["n_turns"], found["turns_sha256"]) == (turns, hashlib.sha256(text.encode()).hexdigest())
+
+
+def test_mixing_reads_no_text_to_find_its_rate(spark):
+    rows = spark.createDataFrame([(i, f"t{i}", None if i % 3 else "s", "kept", 7) for i in range(300)],
+                                 "doc_id long, text string, source string, mix_copies string, place int")
+    mixed = mixing.mix_sources(rows)
+    assert mixed.columns == rows.columns and {(r["mix_copies"], r["place"]) for r in mixed.collect()} == {("kept", 7)}
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_mixing_reaches_the_weights(spark):
     rows = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 < 7, "big").when(F.col("id") % 10 < 9, "small").alias("source"),

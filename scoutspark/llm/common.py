@@ -46,11 +46,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def written(frame: DataFrame) -> DataFrame:
     """The frame written once to the shared scratch folder and read back.
 
-    Cuts the lineage as a checkpoint does, but as compressed Parquet.
+    Cuts the lineage as a checkpoint does, but as compressed Parquet.  The folder
+    is deleted when the application ends.
     """
     spark = frame.sparkSession
     path = work_path(spark, "stages", uuid.uuid4().hex)
     frame.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(frame.schema).parquet(path)
 
 

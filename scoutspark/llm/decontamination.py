@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutspark.llm.common import read_table, texts
+from scoutspark.llm.common import read_table, texts, written
 
 EDIT_SHARE = 0.05  #: allowed edits as a share of an item's characters
 SHARD_BYTES = 4_000_000  #: benchmark text that one pass over the documents searches
@@ -30,7 +30,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     """One row per document and item it holds, with the smallest edit distance.
 
     Empty items match nothing.  A benchmark beyond ``SHARD_BYTES`` is searched
-    in several passes, so that what a task holds stays bounded.
+    in several passes, one after the other, so that what a task and the driver
+    hold stays bounded.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -40,6 +41,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
         wanted = [(row["item_id"], item) for row in part if (item := normalised(row["text"]))]
         hits = texts(documents).mapInPandas(lambda x, w=wanted: search(x, w, edit_share), HIT_SCHEMA)
+        if shards > 1:
+            hits = written(hits)
         found = hits if found is None else found.unionAll(hits)
     return found
 

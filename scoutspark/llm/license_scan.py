@@ -117,8 +117,12 @@ SENTENCE_END = (
 )
 
 #: Words before a statement's verb; a denial or condition states no licence.
-SUBJECT = r"(?:(?:(?!(?:not|never|no|none|nothing|neither|if|whether) )[a-z0-9]+ ){0,40}?(?:is|are|be) (?:(?!not |never )[a-z]+ ){0,3}?)?"
-ARTICLE = "(?:the |a |an |this )?"
+BEFORE = "(?:(?!(?:not|never|no|none|nothing|neither|if|whether) )[a-z0-9]+ ){0,40}?"
+BEING = "(?:is|are|be) (?:(?!not |never )[a-z]+ ){0,3}?"
+SUBJECT = f"(?:{BEFORE}{BEING})?"
+ARTICLE = "(?:(?:either|any|both|one)(?: of)? )?(?:the |a |an |this )?"
+#: Words between the licences of one statement; "or later" belongs to a name.
+BETWEEN = " (?:and or|or|and) (?!conditions |at your option |any later|later|newer|higher)"
 #: Variable parts of sentences, such as subjects and holders' names, and their plain form.
 WORDING = [
     ("licence", "license"),
@@ -137,14 +141,18 @@ WORDING = [
     (r"^(?:.*\bspdx license identifier|license) ", "licensed under "),
     (rf"^{SUBJECT}(?:licensed|released|distributed|published|available|provided|subject) (?:under|to) {ARTICLE}"
      rf"(?:terms (?:and conditions )?of {ARTICLE})?", "licensed under "),
+    (rf"^{BEFORE}(?:{BEING}under|uses?|using|carries|carry|has|have) {ARTICLE}(?=[a-z0-9 ]*\blicense)", "licensed under "),
     (r"^.*\b(?:nor the names of [a-z ]*contributors may|the name of .* may not) be used to endorse",
      "nor the names of its contributors may be used to endorse"),
 ]
+#: An exception to a licence, which leaves its name as it is.
+EXCEPTION = r" with [a-z0-9 ]*?(?:exception|note)s?\b(?: [0-9]+)*"
 #: The same for the names of licences in statements.
 NAME_WORDING = [
     (r"(?<=.) (?:the license|see .*|https? .*|which .*|as (?:found|described|stated) .*|you may .*)$", ""),
     (r" of the license\b", ""),
     (r"\b(?:or )?(?:at your option )?(?:any later(?: version)?|later version|newer|higher)\b", "or later"),
+    (r" at your option\b", ""),
     (r"\b(?:lesser|library) general public\b", "lgpl"),
     (r"\baffero general public\b", "agpl"),
     (r"\bgeneral public\b", "gpl"),
@@ -196,13 +204,27 @@ def license_sentences(text: Column) -> Column:
 
 
 def named(sentences: Column, known: Column) -> Column:
-    """Identifiers of those sentences that are known."""
-    start = "licensed "
-    names = F.transform(F.transform(sentences, normalised), lambda x: F.when(
-        x.startswith(start + "under "),
-        F.concat(F.lit(start), F.btrim(reworded(F.substr(x, F.lit(len(start) + 1)), NAME_WORDING))),
-    ).otherwise(x))
-    return F.array_compact(F.transform(names, lambda x: F.element_at(known, x)))
+    """Identifiers of those sentences that are known.
+
+    A statement may name several licences; it counts if all of them are known.
+    """
+    start = "licensed under "
+
+    def name(words: Column) -> Column:
+        words = reworded(F.concat(F.lit("under "), words), NAME_WORDING)
+        return F.element_at(known, F.concat(F.lit("licensed "), F.btrim(words)))
+
+    def several(words: Column) -> Column:
+        names = F.transform(F.split(words, BETWEEN), name)
+        return F.when(F.forall(names, lambda x: x.isNotNull()), names).otherwise(F.array().cast("array<string>"))
+
+    def identifiers(words: Column) -> Column:
+        stated = F.regexp_replace(F.substr(words, F.lit(len(start) + 1)), EXCEPTION, "")
+        one = F.when(words.startswith(start), name(stated)).otherwise(F.element_at(known, words))
+        some = F.when(words.startswith(start) & words.rlike(BETWEEN), several(stated))
+        return F.when(one.isNotNull(), F.array(one)).otherwise(F.coalesce(some, F.array().cast("array<string>")))
+
+    return F.flatten(F.transform(F.transform(sentences, normalised), identifiers))
 
 
 def licenses(found: Column) -> Column:

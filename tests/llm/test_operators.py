@@ -101,7 +101,10 @@ def test_similar_groups(documents):
     assert found == {i: (len(x), group[i]) for i, x in enumerate(sets)}
 
 
-def test_top_inner_products(spark):
+@pytest.mark.parametrize("cell_rows, query_rows", [(20_000, 10_000), (30, 2)])
+def test_top_inner_products(spark, monkeypatch, cell_rows, query_rows):
+    monkeypatch.setattr(pivot_search, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(pivot_search, "QUERY_ROWS", query_rows)
     draw = random.Random(2)
     vectors = [(i, [draw.randint(-40, 40) for _ in range(6)]) for i in range(300)] + [(300 + i, [9] * 6) for i in range(40)]
     rows = [*vectors, (900, None), (901, []), (902, [5])]
@@ -368,6 +371,28 @@ def test_licenses_in_their_original_wording(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == expected
 
 
+#: Statements made up for the test, with every licence that they name.
+STATEMENTS = {
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+    "// SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note": ["GPL-2.0"],
+    "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 OR MPL-2.0": ["GPL-2.0-or-later", "MPL-2.0"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+    "This software is under the MIT License.": ["MIT"],
+    "The library uses the MIT license.": ["MIT"],
+    "The library is dual-licensed under the MIT License and the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later", "MIT"],
+    "Licensed under MIT or the rules of our house.": [],
+    "The library does not use the MIT license.": [],
+    "The cat is under the table and the licence is lost.": [],
+}
+
+
+def test_statements_of_several_licenses(spark):
+    rows = list(enumerate(STATEMENTS))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    stated = {text: sorted(r["license"] for r in found if r["doc_id"] == i) for i, text in rows}
+    assert stated == STATEMENTS
+
+
 def test_every_named_license_is_found(spark):
     rows = [(name, f"The data set is licensed under {name}.") for name in license_scan.NAMED]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()

@@ -39,25 +39,28 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     """
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     parents = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    state = written(nodes.join(parents, ["tree", "parent"], "left").select(
+    every = written(nodes.join(parents, ["tree", "parent"], "left").select(
         "tree", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "score", F.lit(1).alias("length")
     ))
-    jumps, open_nodes = [], state.where("above is not null").count()
-    while open_nodes:
-        jumps.append(state.where("above is not null").select("tree", "node", "above"))
-        upper = state.select(
+    # Messages that have reached their root are done; only the others jump on.
+    done, climbing, jumps = every.where("above is null"), every.where("above is not null"), []
+    left = climbing.count()
+    while left:
+        jumps.append(climbing.select("tree", "node", "above"))
+        upper = done.unionByName(climbing).select(
             "tree", F.col("node").alias("above"), *[F.col(c).alias(f"upper_{c}") for c in ("above", "score", "length")]
         )
-        state = written(state.join(upper, ["tree", "above"], "left").select(
+        climbed = written(climbing.join(upper, ["tree", "above"]).select(
             "tree", "node", F.col("upper_above").alias("above"),
-            *[(F.col(c) + F.coalesce(f"upper_{c}", F.lit(0))).alias(c) for c in ("score", "length")],
+            *[(F.col(c) + F.col(f"upper_{c}")).alias(c) for c in ("score", "length")],
         ))
+        done, climbing = done.unionByName(climbed.where("above is null")), climbed.where("above is not null")
         # Every round reaches the root of some path; what is left when none does runs in circles.
-        before, open_nodes = open_nodes, state.where("above is not null").count()
-        if open_nodes == before:
+        before, left = left, climbing.count()
+        if left == before:
             break
     replied = nodes.where("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
-    leaves = state.where("above is null").join(replied, ["tree", "node"], "left_anti")
+    leaves = done.drop("above").join(replied, ["tree", "node"], "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc("score"), "node")
     ranked = leaves.withColumn("rank", F.row_number().over(order))
     if best is not None:

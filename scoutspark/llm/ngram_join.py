@@ -6,9 +6,11 @@ of the smaller counts per group.  A tree over the points applies that bound
 to whole branches at once; only pairs that pass it are compared exactly.
 
 Counts alone can't keep a large corpus apart: far too many documents of one
-length have similar counts.  So MinHash bands first gather documents that may
-be similar into neighbourhoods, and the trees are joined inside those.  Bands
-miss a pair with four fifths of its shingles in common once in 80 million times.
+length have similar counts.  So trees are joined only inside the buckets of
+MinHash bands, and only documents whose points allow a link end up in one
+neighbourhood.  Sharing a band is not enough, so a common template doesn't
+chain documents together.  Bands miss a pair with four fifths of its shingles
+in common once in 80 million times.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutspark.llm.common import near_ids, read_table, text_batches, texts, written
@@ -27,9 +29,9 @@ from scoutspark.operators.graph import component_labels
 THRESHOLD = 85  #: shared shingles per hundred of the union that link two documents
 WORDS = 4  #: words of a shingle
 GROUPS = 64  #: counts of a document's point
-BAND_ROWS = 5  #: hashes that a band joins; more make neighbourhoods smaller
-BANDS = 46  #: (1 - 0.8 ** 5) ** 46 is about 1e-8
-TILE_DOCS = 128  #: documents of a neighbourhood that two by two meet in one task
+BAND_ROWS = 6  #: hashes that a band joins; more make buckets smaller
+BANDS = 60  #: (1 - 0.8 ** 6) ** 60 is about 1e-8
+TILE_DOCS = 128  #: documents of each of the two parts that meet in one task
 LEAF = 8  #: branches of a tree node
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -52,8 +54,14 @@ def shingle_sets(text: np.ndarray, lengths: np.ndarray, words: int) -> tuple[np.
     return values[new], np.bincount(owner[new], minlength=len(lengths))
 
 
+def group_counts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One point per set: how many of its shingles fall into each group."""
+    place = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (values >> np.uint64(58)).astype(np.int64)
+    return np.bincount(place, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+
+
 def sketch(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint and MinHash bands of each document's set."""
+    """Size, fingerprint, point and MinHash bands of each document's set."""
     for batch in text_batches(batches):
         values, counts = shingle_sets(batch.text, batch.lengths, words)
         filled = np.flatnonzero(counts)
@@ -72,6 +80,9 @@ def sketch(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
             "doc_id": pa.array(batch.ids, mask=batch.ids == 2**63 - 1),
             "n_shingles": counts.astype(np.int64),
             "whole": pa.array([x.tobytes() for x in whole], pa.binary()),
+            "point": pa.ListArray.from_arrays(
+                np.arange(len(counts) + 1, dtype=np.int32) * GROUPS, group_counts(values, counts).reshape(-1)
+            ),
             "bands": pa.ListArray.from_arrays(bounds, bands.reshape(-1).view(np.int64)),
         })
 
@@ -84,14 +95,14 @@ def similar_groups(documents: DataFrame, threshold: int = THRESHOLD, words: int
     links lead to.  Texts without words, and null ids, are linked with nothing.
     """
     documents = texts(documents)
-    schema = "doc_id long, n_shingles long, whole binary, bands array<long>"
+    schema = "doc_id long, n_shingles long, whole binary, point array<int>, bands array<long>"
     sketches = written(documents.mapInArrow(lambda x: sketch(x, words), schema))
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy("n_shingles", "whole").agg(F.min("doc_id").alias("first"))
     copies = filled.select("doc_id", "n_shingles", "whole").join(first, ["n_shingles", "whole"])
     copies = written(copies.select(F.col("doc_id").alias("src"), F.col("first").alias("dst")).distinct())
     chosen = copies.select(F.col("dst").alias("doc_id")).distinct()
-    near = neighbourhoods(filled.select("doc_id", "bands").join(chosen, "doc_id", "left_semi"))
+    near = neighbourhoods(filled.join(chosen, "doc_id", "left_semi"), threshold)
     links = written(linked(documents, near, threshold, words))
     labels = component_labels(copies.unionByName(links))
     return (
@@ -101,15 +112,66 @@ def similar_groups(documents: DataFrame, threshold: int = THRESHOLD, words: int
     )
 
 
-def neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """``doc_id, near, tiles``: documents joined by chains of equal bands."""
+def neighbourhoods(sketches: DataFrame, threshold: int) -> DataFrame:
+    """``doc_id, near, tiles``: documents that chains of possible links connect.
+
+    Each document is first held against the smallest id of its buckets, which
+    gathers large groups of near copies without comparing them in pairs.  Such
+    a group then counts as one box around its points, and the boxes and single
+    documents that still meet in a bucket are compared with each other.
+    """
     bands = sketches.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    edges = bands.join(shared, "band").where("doc_id > low")
-    near = component_labels(edges.select(F.col("doc_id").alias("src"), F.col("low").alias("dst")).distinct())
+    members = written(bands.join(shared.select("band", "low"), "band"))
+    points = sketches.select("doc_id", "point", "n_shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    points = written(points)
+    firsts = points.withColumnsRenamed({"doc_id": "low", "point": "low_point", "n_shingles": "low_size"})
+    overlap = F.aggregate(F.zip_with("point", "low_point", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    possible = (100 + threshold) * overlap >= threshold * (F.col("n_shingles") + F.col("low_size"))
+    pairs = members.where("doc_id > low").select("doc_id", "low").distinct()
+    edges = pairs.join(points, "doc_id").join(firsts, "low").where(possible)
+    edges = written(edges.select(F.col("doc_id").alias("src"), F.col("low").alias("dst")))
+    boxes = component_labels(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
+    boxed = written(points.join(boxes, "doc_id", "left").withColumn("box", F.coalesce("found", "doc_id")).drop("found"))
+    near = component_labels(edges.unionByName(box_links(members, boxed, threshold)))
     near = written(near.select(F.col("node").alias("doc_id"), F.col("component").alias("near")))
-    sizes = near.groupBy("near").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("tiles"))
-    return near.join(sizes, "near")
+    return near.join(near.groupBy("near").agg(tile_count()), "near")
+
+
+def tile_count() -> Column:
+    return F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("tiles")
+
+
+def box_links(members: DataFrame, boxed: DataFrame, threshold: int) -> DataFrame:
+    """``src, dst``: boxes that share a bucket and may hold linked documents."""
+    met = written(members.join(boxed.select("doc_id", "box"), "doc_id").select("band", "box").distinct())
+    # Buckets with the same boxes are compared once.
+    alike = [F.count("*").alias("boxes"), F.min("box").alias("first"), F.bit_xor(F.xxhash64("box")).alias("all")]
+    buckets = met.groupBy("band").agg(*alike, tile_count()).where("boxes > 1")
+    buckets = buckets.groupBy("boxes", "first", "all", "tiles").agg(F.min("band").alias("band"))
+    corner = F.array(*(F.max(F.col("point")[i]) for i in range(GROUPS))).alias("corner")
+    corners = boxed.groupBy("box").agg(corner, F.min("n_shingles").alias("least"))
+    rows = met.join(buckets.select("band", "tiles"), "band").join(corners, "box")
+    rows = in_tiles(rows, "box", "band", "corner", "least")
+    return rows.groupBy("band", "tile").applyInArrow(lambda table: join_boxes(table, threshold), "src long, dst long").distinct()
+
+
+def in_tiles(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Rows cut into ``tiles`` parts by ``key``, repeated so that every two parts meet in a ``tile``."""
+    part = F.pmod(F.xxhash64(key), "tiles").cast("int")
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("tiles") - 1),
+        lambda other: F.struct(F.least("part", other).alias("x"), F.greatest("part", other).alias("y")),
+    )
+    return rows.withColumn("part", part).select(key, *columns, F.explode(pairs).alias("tile"))
+
+
+def join_boxes(table: pa.Table, threshold: int) -> pa.Table:
+    boxes, least = table["box"].to_numpy(), table["least"].to_numpy()
+    corners = table["corner"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+    order = np.argsort(least, kind="stable")
+    left, right = tree_join(corners[order], least[order], threshold)
+    return pa.table({"src": boxes[order][left], "dst": boxes[order][right]})
 
 
 def linked(documents: DataFrame, near: DataFrame, threshold: int, words: int) -> DataFrame:
@@ -120,12 +182,7 @@ def linked(documents: DataFrame, near: DataFrame, threshold: int, words: int) ->
     """
     members = near_ids(documents, near).join(near, "doc_id")
     sets = members.mapInArrow(lambda x: pack_sets(x, words), "doc_id long, near long, tiles int, shingles binary")
-    part = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("tiles") - 1),
-        lambda other: F.struct(F.least("part", other).alias("x"), F.greatest("part", other).alias("y")),
-    )
-    tiles = sets.withColumn("part", part).select("near", "doc_id", "shingles", F.explode(pairs).alias("tile"))
+    tiles = in_tiles(sets, "doc_id", "near", "shingles")
     return tiles.groupBy("near", "tile").applyInArrow(lambda table: join_tile(table, threshold), "src long, dst long")
 
 
@@ -148,10 +205,10 @@ def join_tile(table: pa.Table, threshold: int) -> pa.Table:
     # Sorted by size, so that neighbours in the tree have similar corners.
     order = np.argsort(sizes, kind="stable")
     ids, sets, sizes = ids[order], [sets[i] for i in order], sizes[order]
-    points = np.stack([np.bincount((x >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for x in sets])
-    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    values = np.concatenate(sets)
+    _, numbers = np.unique(values, return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    left, right = tree_join(points.astype(np.int32), sizes, threshold)
+    left, right = tree_join(group_counts(values, sizes), sizes, threshold)
     root = np.arange(len(ids))
     held = np.zeros(numbers.max() + 1, np.int64)
     for i in np.unique(left):

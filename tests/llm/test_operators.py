@@ -85,7 +85,9 @@ def test_repeated_phrases(documents):
     assert spans_of(repeated_phrases.repeated_passages(documents)) == expected
 
 
-def test_similar_groups(documents):
+@pytest.mark.parametrize("tile_docs", [128, 3])
+def test_similar_groups(documents, monkeypatch, tile_docs):
+    monkeypatch.setattr(ngram_join, "TILE_DOCS", tile_docs)
     lower = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
     sets = []
     for text in made_up_texts():
@@ -101,6 +103,20 @@ def test_similar_groups(documents):
     assert found == {i: (len(x), group[i]) for i, x in enumerate(sets)}
 
 
+def test_neighbourhoods_with_a_template(spark):
+    """Made-up notices: one wording shared by all, the rest their own, and one edited copy."""
+    draw = random.Random(3)
+    own = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    template = own(60)
+    texts = [f"{template} {own(80)}" for _ in range(1500)]
+    texts.append(texts[700] + " more")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    schema = "doc_id long, n_shingles long, whole binary, point array<int>, bands array<long>"
+    sketches = documents.mapInArrow(lambda x: ngram_join.sketch(x, 4), schema)
+    near = ngram_join.neighbourhoods(sketches, 85)
+    assert sorted((r["doc_id"], r["near"], r["tiles"]) for r in near.collect()) == [(700, 700, 1), (1500, 700, 1)]
+
+
 @pytest.mark.parametrize("cell_rows, query_rows", [(20_000, 10_000), (30, 2)])
 def test_top_inner_products(spark, monkeypatch, cell_rows, query_rows):
     monkeypatch.setattr(pivot_search, "CELL_ROWS", cell_rows)

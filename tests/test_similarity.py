@@ -7,7 +7,7 @@ from __future__ import annotations
 import math
 import random
 
-from scoutspark.operators.similarity import nearest_profiles
+from scoutspark.operators.similarity import _blocks, nearest_profiles
 
 COLUMNS = "row_id BIGINT, field_position STRING, goals DOUBLE, mins DOUBLE, starts DOUBLE, games DOUBLE, team_time_pct DOUBLE"
 
@@ -48,9 +48,25 @@ def _brute(rows, k):
 
 
 def test_nearest_profiles_match_brute_force(spark):
-    rows = _rows()
+    _check_against_brute_force(spark, _rows())
+
+
+def test_neighbours_in_other_blocks_are_found(spark):
+    _check_against_brute_force(spark, _rows(), block_sites=12)
+
+
+def test_a_crowd_of_close_profiles_is_cut_into_blocks(spark):
+    rng = random.Random(5)
+    # 2,000 different profiles closer together than a thousandth, half of them without goals.
+    sites = [("Médio", rng.choice([0.0, rng.random() / 1000]), rng.random() / 1000, rng.random() / 1000) for _ in range(2000)]
+    blocks = _blocks(spark.createDataFrame(sites, "field_position STRING, px DOUBLE, py DOUBLE, pz DOUBLE"), 50)
+    sizes = [r["count"] for r in blocks.groupBy("field_position", "block").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 50 and len(sizes) <= 80
+
+
+def _check_against_brute_force(spark, rows, **options):
     got = {}
-    for r in nearest_profiles(spark.createDataFrame(rows, COLUMNS), k=5).collect():
+    for r in nearest_profiles(spark.createDataFrame(rows, COLUMNS), k=5, **options).collect():
         got.setdefault(r["row_id"], []).append((r["neighbor_rank"], r["neighbor_row_id"], r["distance"]))
     want = _brute(rows, 5)
     assert set(got) == {rid for rid, answer in want.items() if answer}

@@ -13,10 +13,6 @@ from scoutspark.functions import blank, division_rank, origin_family, transfer_c
 from scoutspark.operators.dedup import best_per_key
 from scoutspark.operators.filters import exclude_divisions
 
-# Rows that need no lookup are spread over this many hash buckets in a
-# shuffled lookup join instead of all landing on the null key's partition.
-LOOKUP_SPREAD = 1024
-
 
 def lookup(
     df: DataFrame,
@@ -28,20 +24,22 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``dim`` (unique on ``dim_key``) on the ``probe`` expression.
 
-    ``probe`` is null for rows that need no lookup.  Those rows get a spread
-    salt in a second join key, so when the join is shuffled (a dimension too
-    large to broadcast) they are spread over many tasks rather than sharing
-    the null key's one.  A small dimension is broadcast by adaptive
-    execution after its size is measured.  ``found`` names an optional flag
-    column that is true when the probe matched.
+    ``probe`` is null for rows that need no lookup.  A second join key holds
+    the hash of the probe, or for those rows that of the row, so when the join
+    is shuffled (a dimension too large to broadcast) they are spread over all
+    tasks rather than sharing the null key's one.  (With a constant on the
+    dimension's side Spark would drop the second key from the shuffle.)  A
+    small dimension is broadcast by adaptive execution after its size is
+    measured.  ``found`` names an optional flag column that is true when the
+    probe matched.
     """
     spread_on = ["row_id"] if "row_id" in df.columns else df.columns
-    salt = F.when(probe.isNull(), F.pmod(F.xxhash64(*spread_on), F.lit(LOOKUP_SPREAD))).otherwise(F.lit(0))
-    cols = [F.col(dim_key).alias("_lk"), F.lit(0).cast("long").alias("_ls"), *[F.col(v) for v in values]]
+    spread = F.when(probe.isNull(), F.xxhash64(*spread_on)).otherwise(F.xxhash64(probe))
+    cols = [F.col(dim_key).alias("_lk"), F.xxhash64(dim_key).alias("_ls"), *[F.col(v) for v in values]]
     if found:
         cols.append(F.lit(True).alias(found))
     right = dim.select(*cols)
-    left = df.withColumns({"_lk": probe, "_ls": salt.cast("long")})
+    left = df.withColumns({"_lk": probe, "_ls": spread})
     out = left.join(right, on=["_lk", "_ls"], how="left").drop("_lk", "_ls")
     if found:
         out = out.withColumn(found, F.coalesce(F.col(found), F.lit(False)))

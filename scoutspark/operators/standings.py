@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoutspark.operators.dedup import best_per_key
 from scoutspark.operators.filters import filter_min
 from scoutspark.operators.ordering import with_positions
+from scoutspark.session import checkpoint_root
 
 
 #: Distinct values whose counts one task adds up.
@@ -76,15 +77,20 @@ def monthly_rankings(lines: DataFrame, first_month: str, months: int, min_games:
         "player", "month", F.max(line).over(seen).alias("line"), F.lead("month").over(seen).alias("next_month")
     )
     last = F.add_months(F.coalesce("next_month", F.add_months(start, months)), -1)
-    held = F.explode(F.sequence("month", last, F.expr("interval 1 month")))
-    every = standing.select("player", "line.*", held.alias("month"))
-    ranked = filter_min(every, "games", min_games).select("month", "row_id", "player", "club", "goals")
-    placed = with_positions(ranked, [F.col("goals").desc(), F.col("row_id").asc()], "position", ["month"])
-    before = placed.select(
-        F.add_months("month", 1).alias("next_month"), F.col("player").alias("same_player"),
-        F.col("position").alias("previous_position"),
-    )
-    same = (placed["month"] == before["next_month"]) & placed["player"].eqNullSafe(before["same_player"])
-    return placed.join(before, same, "left").select(
-        "month", "position", "row_id", "player", "club", "goals", "previous_position"
+    ranked = filter_min(standing.select("player", "month", last.alias("last"), "line.*"), "games", min_games)
+    # One row per player with the lines that stood and their months.  The rankings
+    # hold a player once a month, so they are made of numbers only; the texts join
+    # them at the end.
+    checkpoint_root(lines.sparkSession)
+    players = ranked.groupBy("player").agg(F.collect_list(F.struct("month", "last", "row_id", "club", "goals")).alias("stood"))
+    players = players.checkpoint(eager=True).withColumn("person", F.monotonically_increasing_id())
+    held = F.explode(F.sequence("month", "last", F.expr("interval 1 month")))
+    every = players.select("person", F.inline("stood")).select(held.alias("month"), "row_id", "goals", "person")
+    placed = with_positions(every, [F.col("goals").desc(), F.col("row_id").asc()], "position", ["month"])
+    career = Window.partitionBy("person").orderBy("month")
+    previous = F.when(F.lag("month").over(career) == F.add_months("month", -1), F.lag("position").over(career))
+    placed = placed.select("month", "position", "person", previous.alias("previous_position"))
+    then = F.filter("stood", lambda line: F.col("month").between(line["month"], line["last"]))[0]
+    return placed.join(players, "person").withColumn("line", then).select(
+        "month", "position", "line.row_id", "player", "line.club", "line.goals", "previous_position"
     )

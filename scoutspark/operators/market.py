@@ -31,14 +31,16 @@ def lookup(
     dimension's side Spark would drop the second key from the shuffle.)  A
     small dimension is broadcast by adaptive execution after its size is
     measured.  ``found`` names an optional flag column that is true when the
-    probe matched.
+    probe matched.  Grouping the dimension by its key tells Spark that the key
+    is unique, so an aggregate that uses none of the values skips the join.
     """
     spread_on = ["row_id"] if "row_id" in df.columns else df.columns
     spread = F.when(probe.isNull(), F.xxhash64(*spread_on)).otherwise(F.xxhash64(probe))
-    cols = [F.col(dim_key).alias("_lk"), F.xxhash64(dim_key).alias("_ls"), *[F.col(v) for v in values]]
+    unique = dim.groupBy(F.col(dim_key).alias("_lk")).agg(*[F.first(v).alias(v) for v in values])
+    cols = ["_lk", F.xxhash64("_lk").alias("_ls"), *values]
     if found:
         cols.append(F.lit(True).alias(found))
-    right = dim.select(*cols)
+    right = unique.select(*cols)
     left = df.withColumns({"_lk": probe, "_ls": spread})
     out = left.join(right, on=["_lk", "_ls"], how="left").drop("_lk", "_ls")
     if found:

@@ -10,6 +10,10 @@ from scoutspark.operators import standings
 from scoutspark.operators.market import lookup
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rows_without_lookup_are_spread_over_the_tasks_of_the_join(spark):
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {key: spark.conf.get(key) for key in changed}
@@ -29,6 +33,14 @@ def test_rows_without_lookup_are_spread_over_the_tasks_of_the_join(spark):
     assert max(tasks.count(task) for task in set(tasks)) < 500
 
 
+def test_a_lookup_whose_values_are_unused_is_skipped(spark):
+    rows = spark.createDataFrame([(1, "A"), (2, "B"), (3, None)], "row_id LONG, club STRING")
+    clubs = spark.createDataFrame([("A", "Lisboa"), ("B", "Porto")], "club STRING, home STRING")
+    joined = lookup(rows, F.col("club"), clubs, "club", ["home"], found="known")
+    assert "Join" in _plan(joined.groupBy("known").count())
+    assert "Join" not in _plan(joined.groupBy("club").count())
+
+
 def test_monthly_rankings_sort_numbers_only(spark, monkeypatch):
     sorted_types = []
 

@@ -36,3 +36,8 @@ def test_dedup_trims_each_key_before_the_shuffle(spark, sample_dir):
 def test_top_k_per_division_is_trimmed_before_the_shuffle(spark, sample_dir):
     plan = _plan(jobs.young_top_minutes(spark, sample_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_transfer_flow_looks_up_previous_clubs_only(spark, sample_dir):
+    plan = jobs.division_transfer_flow(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1

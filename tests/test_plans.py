@@ -41,3 +41,8 @@ def test_top_k_per_division_is_trimmed_before_the_shuffle(spark, sample_dir):
 def test_transfer_flow_looks_up_previous_clubs_only(spark, sample_dir):
     plan = jobs.division_transfer_flow(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_feeder_clubs_need_no_lookup(spark, sample_dir):
+    plan = jobs.feeder_clubs_per_division(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join " not in plan
